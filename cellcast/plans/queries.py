@@ -88,10 +88,15 @@ def check_cell_registry(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_cell_registry(_raw(spark, root), read_table(spark, root, "grid_cells"))
 
 
+# Load days merged per store batch. The store does not depend on how the
+# table is cut into batches; a week per batch keeps the sequential merges few.
+STORE_DAYS_PER_BATCH = 7
+
+
 def upsert_observations(spark: SparkSession, root: str) -> DataFrame:
-    """The latest-version store after merging the table one load day at a time."""
+    """The latest-version store after merging the table in load-day order."""
     path = join_path(output_root(spark), "store")
-    return upsert_all(spark, _raw(spark, root), path)
+    return upsert_all(spark, _raw(spark, root), path, STORE_DAYS_PER_BATCH)
 
 
 # Group statistics and the split ---------------------------------------------
@@ -194,7 +199,8 @@ def training_table_clean(spark: SparkSession, root: str) -> DataFrame:
     under the output root.
     """
     out = output_root(spark)
-    store = upsert_all(spark, _raw(spark, root), join_path(out, "store"))
+    # One batch of every load day: the merged store is the same for any batching.
+    store = upsert_all(spark, _raw(spark, root), join_path(out, "clean_store/store"), 366)
     clean, quarantine = quality.validate_observations(store)
     quarantine.write.mode("overwrite").parquet(join_path(out, "clean_store/quarantine"))
     table = tt.training_table(with_nan_as_null(clean))

@@ -1,0 +1,4 @@
+-- include: _validate_observations_all
+SELECT DISTINCT thing_cd, thing_nm, admd_cd, mtr_no, stdr_de, stdr_tm, day_nm, hd_val, atp_val,
+       dcr_estn_scr, falpha_co, load_ts
+FROM reasons WHERE len(reasons) = 0
