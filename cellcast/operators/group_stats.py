@@ -18,7 +18,7 @@ is NULL gets NULL statistics, as it belongs to no group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellcast import columns as C
@@ -100,6 +100,37 @@ def enrich_combos(combo_df: DataFrame, stats_from: DataFrame | None = None) -> D
     return out
 
 
+def windowed_stats(combo_df: DataFrame, counts_toward: Column | None = None) -> DataFrame:
+    """Combos with the ten statistics, as window aggregates over the region and cell.
+
+    Every statistic's key starts with (region, cell), so all five windows
+    share one shuffle of the combos by region and cell; the combos of one
+    cell are bounded by its slot, weekday, humidity and temperature values,
+    not by its row count. ``counts_toward`` restricts which combos the
+    statistics are computed from (all combos by default); every combo still
+    receives them.
+    """
+    use = F.lit(True) if counts_toward is None else counts_toward
+
+    def part(c: str) -> Column:
+        return F.when(use, F.col(c))
+
+    out = []
+    for keys, outputs in C.GROUP_STATS:
+        w = Window.partitionBy(C.REGION, *keys)
+        nonnull = F.lit(True)
+        for k in keys:
+            nonnull = nonnull & F.col(k).isNotNull()
+        for name, kind, src in outputs:
+            if kind == "mean":
+                total, n = _SUMS[src]
+                value = F.try_divide(F.sum(part(total)).over(w).cast("double"), F.sum(part(n)).over(w))
+            else:
+                value = F.max(part("_count_max")).over(w).cast("double")
+            out.append(F.when(nonnull, value).alias(name))
+    return combo_df.select(*combo_df.columns, *out)
+
+
 def with_alpha_rate(df: DataFrame) -> DataFrame:
     """alpha_rate: the count as a share of its cell's maximum, to two decimals.
 
@@ -120,8 +151,11 @@ def group_stat_features(
     Statistics are computed over ``stats_rows`` (default: ``obs`` itself).
     """
     row_combos = combos(obs)
-    stats_combos = row_combos if stats_rows is None else combos(stats_rows)
-    enriched = enrich_combos(row_combos, stats_combos).drop(
+    if stats_rows is None:
+        enriched = windowed_stats(row_combos)
+    else:
+        enriched = enrich_combos(row_combos, combos(stats_rows))
+    enriched = enriched.drop(
         "_score_sum", "_score_n", "_count_sum", "_count_n", "_count_max"
     )
     out = attach_by_key(obs, enriched, COMBO_KEYS, "n_rows", rows_per_task=rows_per_task,

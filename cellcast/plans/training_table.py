@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cellcast import columns as C
 from cellcast.operators import backoff
-from cellcast.operators.group_stats import combos, enrich_combos
+from cellcast.operators.group_stats import combos, windowed_stats
 from cellcast.operators.joins import (
     DEFAULT_ROWS_PER_TASK,
     attach_by_key,
@@ -59,10 +59,9 @@ def build_parts(
         raise ValueError(f"stats_scope must be one of {STAT_SCOPES}")
     sides = label_sides(obs)
     side_combos = combos(sides, extra_keys=["side"])
-    history_combos = side_combos.where(F.col("side") == HISTORY)
-    stats_source = side_combos if stats_scope == "all" else history_combos
-    enriched = enrich_combos(history_combos, stats_source)
-    means = backoff.level_means(enriched)
+    is_history = F.col("side") == HISTORY
+    enriched = windowed_stats(side_combos, None if stats_scope == "all" else is_history)
+    means = backoff.level_means(enriched.where(is_history))
     train_rows = sides.where(F.col("side") == TRAIN).select(*C.ROW_KEYS, C.SCORE, C.COUNT)
     looked_up = backoff.lookup_train_rows(train_rows, means, sentinel=sentinel,
                                           rows_per_task=rows_per_task)
