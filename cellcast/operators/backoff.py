@@ -156,12 +156,16 @@ def lookup_train_rows(
     feature_sets: Sequence[FeatureSet] = (C.BETA, C.ALPHA),
     sentinel: float | None = SENTINEL,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    tuples: DataFrame | None = None,
 ) -> DataFrame:
     """Training rows with the backed-off features and level of every feature set.
 
-    Rows that match no level keep NULL features and a NULL level.
+    Rows that match no level keep NULL features and a NULL level. ``tuples``
+    may give the distinct lookup tuples with their row count ``_n_train``
+    when they can be had more cheaply than from the rows.
     """
-    tuples = train_rows.groupBy(*C.LOOKUP_KEYS).agg(F.count(F.lit(1)).alias("_n_train"))
+    if tuples is None:
+        tuples = train_rows.groupBy(*C.LOOKUP_KEYS).agg(F.count(F.lit(1)).alias("_n_train"))
     resolved = resolve_tuples(tuples, means, feature_sets, sentinel)
     out = attach_by_key(train_rows, resolved, C.LOOKUP_KEYS, "_n_train",
                         rows_per_task=rows_per_task, counts=tuples)

@@ -36,6 +36,10 @@ from cellcast.operators.models import (
 # The families the original job let compete for each target.
 DEFAULT_ELIGIBLE = {C.BETA.name: ["lgbm"], C.ALPHA.name: ["xgb"]}
 GROUP = [C.REGION, "target", "foldNumber"]
+# Train rows per input partition of one tree fit. Small folds fit from one
+# partition (MLlib's per-iteration jobs then cost one task each); large folds
+# keep enough partitions to spread the work.
+ROWS_PER_FIT_PARTITION = 500_000
 
 
 def assemble_features(table: DataFrame, targets: Sequence[str] = (C.BETA.name, C.ALPHA.name)) -> DataFrame:
@@ -122,20 +126,21 @@ class CvResult:
     models: dict = field(default_factory=dict)
 
 
-def _fit_tree_group(sided: DataFrame, region: int, target: str, fold: int, family: str,
-                    settings: TreeSettings):
+def _fit_tree_group(sided: DataFrame, region: int, target: str, fold: int, n_train: int,
+                    family: str, settings: TreeSettings):
     rows = sided.where((F.col(C.REGION) == region) & (F.col("target") == target)
                        & (F.col("foldNumber") == fold))
     train = with_vector(rows.where(F.col("data_set") == C.TRAIN_SIDE))
+    train = train.coalesce(max(1, n_train // ROWS_PER_FIT_PARTITION))
     model = tree_estimator(family, settings).fit(train)
-    return (region, target, fold, family), TreeFoldModel(model)
+    return (region, target, fold, n_train, family), TreeFoldModel(model)
 
 
 def cross_validate(
     assembled: DataFrame,
     families: Sequence[str] = tuple(C.FAMILIES),
     settings: TreeSettings = TreeSettings(),
-    max_parallel_fits: int = 8,
+    max_parallel_fits: int = 16,
 ) -> CvResult:
     """Fit and score every family on every region, target and fold of ``assembled``.
 
@@ -155,13 +160,13 @@ def cross_validate(
     if tree_families:
         # One row per region, target and fold with a train side: a bounded work list.
         groups = [tuple(r) for r in sided.where(F.col("data_set") == C.TRAIN_SIDE)
-                  .select(*GROUP).distinct().collect()]
+                  .groupBy(*GROUP).count().collect()]
         jobs = [(g, fam) for g in sorted(groups) for fam in tree_families]
         with ThreadPoolExecutor(max_workers=max_parallel_fits) as pool:
             futures = [pool.submit(_fit_tree_group, sided, *g, fam, settings) for g, fam in jobs]
             for fut in futures:
-                key, model = fut.result()
-                models[key] = model
+                (region, target, fold, _, fam), model = fut.result()
+                models[(region, target, fold, fam)] = model
         preds = []
         for (region, target, fold, fam), model in models.items():
             if fam == "lm":

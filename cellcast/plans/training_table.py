@@ -63,8 +63,11 @@ def build_parts(
     enriched = windowed_stats(side_combos, None if stats_scope == "all" else is_history)
     means = backoff.level_means(enriched.where(is_history))
     train_rows = sides.where(F.col("side") == TRAIN).select(*C.ROW_KEYS, C.SCORE, C.COUNT)
+    # The lookup tuples are a roll-up of the training combos, so the rows are not re-read.
+    tuples = (side_combos.where(F.col("side") == TRAIN).groupBy(*C.LOOKUP_KEYS)
+              .agg(F.sum("n_rows").alias("_n_train")))
     looked_up = backoff.lookup_train_rows(train_rows, means, sentinel=sentinel,
-                                          rows_per_task=rows_per_task)
+                                          rows_per_task=rows_per_task, tuples=tuples)
     return TrainingParts(sides, means, train_rows, looked_up, sentinel)
 
 
