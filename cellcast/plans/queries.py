@@ -8,7 +8,7 @@ session's output root, ``cellcast.output.root``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellcast import columns as C
@@ -285,6 +285,17 @@ def training_log(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DAT
     return make_training_log(scores, region_names(obs), run_date)
 
 
+def sort_training_log(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The training log with each row's position in its target's file order.
+
+    Per target, rows are ordered by region name, model, side and fold, so
+    'test set' precedes 'train set'; the log is bounded by 80 rows per region.
+    """
+    log = training_log(spark, root, run_date)
+    w = Window.partitionBy("target").orderBy(C.REGION_NAME, "model", "data_set", "foldNumber")
+    return log.withColumn("pos", F.row_number().over(w).cast("bigint"))
+
+
 def sink_log_csv(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     out = output_root(spark)
     write_log_csv(training_log(spark, root, run_date), out, run_date)
