@@ -98,6 +98,15 @@ def training_log(scores: DataFrame, names: DataFrame, run_date: str) -> DataFram
     )
 
 
-def region_names(obs: DataFrame) -> DataFrame:
-    """One name per region code, as stored in the observations."""
-    return obs.groupBy(C.REGION).agg(F.min(C.REGION_NAME).alias(C.REGION_NAME))
+def region_names(obs: DataFrame, regions: DataFrame | None = None) -> DataFrame:
+    """One name per region code: the regions table's, else the observations' smallest.
+
+    The regions table is the fixed dimension of names; codes missing from it
+    fall back to a name stored with their observations.
+    """
+    from_obs = obs.groupBy(C.REGION).agg(F.min(C.REGION_NAME).alias("_obs_name"))
+    if regions is None:
+        return from_obs.select(C.REGION, F.col("_obs_name").alias(C.REGION_NAME))
+    named = regions.select(C.REGION, F.col(C.REGION_NAME).alias("_dim_name"))
+    return from_obs.join(F.broadcast(named), C.REGION, "left").select(
+        C.REGION, F.coalesce("_dim_name", "_obs_name").alias(C.REGION_NAME))

@@ -282,7 +282,7 @@ def select_best_model(spark: SparkSession, root: str, eligible: list[str] | None
 def training_log(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     obs = _obs(spark, root)
     scores = cv.stand_in_scores(cv.assemble_features(tt.training_table(obs)))
-    return make_training_log(scores, region_names(obs), run_date)
+    return make_training_log(scores, region_names(obs, read_table(spark, root, "regions")), run_date)
 
 
 def sort_training_log(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -349,7 +349,7 @@ def _cross_validate(spark: SparkSession, root: str, target: str,
     obs = _obs(spark, root)
     assembled = cut_lineage(cv.assemble_features(tt.training_table(obs), [target]))
     result = cv.cross_validate(assembled)
-    names = region_names(obs)
+    names = region_names(obs, read_table(spark, root, "regions"))
     elig = {target: (eligible or cv.DEFAULT_ELIGIBLE[target])}
     save_winning_models(spark, output_root(spark), run_date, result, names, elig)
     return result, names, elig
