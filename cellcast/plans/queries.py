@@ -27,6 +27,7 @@ from cellcast.sinks.files import join_path, read_log_csv, write_log_csv
 from cellcast.sinks.store import upsert_all
 from cellcast.sources.observations import (
     in_run_regions,
+    table_path,
     observations,
     read_observations,
     read_table,
@@ -327,8 +328,57 @@ def cv_linear_alpha(spark: SparkSession, root: str) -> DataFrame:
     return _cv_linear(spark, root, C.ALPHA.name)
 
 
+# Fold fits of one target and family, per session and input snapshot. The
+# family-score, cross-validation, contest, prediction and model-saving jobs
+# share the same fits; each fold model is fitted once and reused, with the
+# same result as fitting again (MLlib's default seeds are fixed).
+_FIT_MEMO: dict[tuple, tuple[list, dict]] = {}
+_ASSEMBLED_MEMO: dict[tuple, DataFrame] = {}
+_SCORE_SCHEMA = "thing_cd int, target string, model string, foldNumber int, data_set string, r2_score double"
+
+
+def _snapshot(spark: SparkSession, root: str) -> tuple:
+    """Identity of the observation table as read now: path, size and modification time."""
+    path = table_path(root, "grid_observations")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    stamp = max(st.getModificationTime() for st in fs.listStatus(hpath))
+    return (spark.sparkContext.applicationId, path, summary.getLength(), stamp)
+
+
+def _assembled_target(spark: SparkSession, root: str, target: str) -> DataFrame:
+    key = (*_snapshot(spark, root), target)
+    if key not in _ASSEMBLED_MEMO:
+        obs = _obs(spark, root)
+        _ASSEMBLED_MEMO[key] = cut_lineage(cv.assemble_features(tt.training_table(obs), [target]))
+    return _ASSEMBLED_MEMO[key]
+
+
+def _family_fits(spark: SparkSession, root: str, target: str, family: str) -> tuple[DataFrame, dict]:
+    """Unrounded fold scores and fold models of one family for one target, all regions."""
+    key = (*_snapshot(spark, root), target, family)
+    if key not in _FIT_MEMO:
+        result = cv.cross_validate(_assembled_target(spark, root, target), [family])
+        # One row per region, fold and side: a bounded table.
+        _FIT_MEMO[key] = (result.scores.collect(), result.models)
+    rows, models = _FIT_MEMO[key]
+    return spark.createDataFrame(rows, _SCORE_SCHEMA), models
+
+
+def _fits(spark: SparkSession, root: str, targets, families) -> cv.CvResult:
+    scores, models = None, {}
+    for target in targets:
+        for family in families:
+            part, fitted = _family_fits(spark, root, target, family)
+            scores = part if scores is None else scores.unionByName(part)
+            models.update(fitted)
+    return cv.CvResult(scores, models)
+
+
 def _family_scores(spark: SparkSession, root: str, family: str) -> DataFrame:
-    result = cv.cross_validate(_assembled(spark, root), [family])
+    result = _fits(spark, root, [C.BETA.name, C.ALPHA.name], [family])
     return result.scores.select(C.REGION, "target", "foldNumber", "data_set", "r2_score")
 
 
@@ -344,12 +394,14 @@ def fit_boosted_leaf_capped(spark: SparkSession, root: str) -> DataFrame:
     return _family_scores(spark, root, "lgbm")
 
 
+def _names(spark: SparkSession, root: str) -> DataFrame:
+    return region_names(_obs(spark, root), read_table(spark, root, "regions"))
+
+
 def _cross_validate(spark: SparkSession, root: str, target: str,
                     run_date: str = DEFAULT_RUN_DATE, eligible=None):
-    obs = _obs(spark, root)
-    assembled = cut_lineage(cv.assemble_features(tt.training_table(obs), [target]))
-    result = cv.cross_validate(assembled)
-    names = region_names(obs, read_table(spark, root, "regions"))
+    result = _fits(spark, root, [target], C.FAMILIES)
+    names = _names(spark, root)
     elig = {target: (eligible or cv.DEFAULT_ELIGIBLE[target])}
     save_winning_models(spark, output_root(spark), run_date, result, names, elig)
     return result, names, elig
@@ -380,11 +432,10 @@ def four_family_contest_alpha(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_folds(spark: SparkSession, root: str) -> DataFrame:
     """Predictions of every fold model of the eligible family, on both sides of each fold."""
-    assembled = _assembled(spark, root)
-    sided = cv.with_sides(assembled)
     parts = []
     for target, fams in cv.DEFAULT_ELIGIBLE.items():
-        result = cv.cross_validate(assembled.where(F.col("target") == target), fams)
+        sided = cv.with_sides(_assembled_target(spark, root, target))
+        result = _fits(spark, root, [target], fams)
         for (region, tgt, fold, fam), model in result.models.items():
             rows = sided.where((F.col(C.REGION) == region) & (F.col("target") == tgt)
                                & (F.col("foldNumber") == fold))
@@ -397,13 +448,17 @@ def predict_folds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sink_fold_models(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Cross-validate the in_run regions and save each winner's fold models; return the manifest."""
+    """Cross-validate the in_run regions and save each winner's fold models; return the manifest.
+
+    Regions are independent, so the in_run regions' fits are those of the
+    whole table's cross-validation.
+    """
     regions = read_table(spark, root, "regions")
     codes = in_run_regions(regions)
-    obs = _obs(spark, root).where(F.col(C.REGION).isin(codes))
-    assembled = cut_lineage(cv.assemble_features(tt.training_table(obs)))
-    result = cv.cross_validate(assembled)
-    return save_winning_models(spark, output_root(spark), run_date, result,
+    result = _fits(spark, root, [C.BETA.name, C.ALPHA.name], C.FAMILIES)
+    scores = result.scores.where(F.col(C.REGION).isin(codes))
+    models = {k: m for k, m in result.models.items() if k[0] in codes}
+    return save_winning_models(spark, output_root(spark), run_date, cv.CvResult(scores, models),
                                regions.select(C.REGION, C.REGION_NAME))
 
 
