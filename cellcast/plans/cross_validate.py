@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cellcast import columns as C
 from cellcast.operators import linear
-from cellcast.operators.folds import kfold_assign, kfold_sides, shuffle_split_sides
+from cellcast.functions.hashing import HASH_RANGE, row_hash
 from cellcast.operators.metrics import r2_scores, select_best, sum_fold_scores
 from cellcast.operators.models import (
     LinearFoldModel,
@@ -45,41 +45,58 @@ ROWS_PER_FIT_PARTITION = 500_000
 def assemble_features(table: DataFrame, targets: Sequence[str] = (C.BETA.name, C.ALPHA.name)) -> DataFrame:
     """Training rows as (six keys, target, features array, label) per qualifying target.
 
-    Beta uses every row; alpha only rows with an alpha part.
+    Beta uses every row; alpha only rows with an alpha part. Both come from
+    one pass over the table: each row yields an array of its qualifying
+    (target, features, label) entries, which is exploded.
     """
-    parts = []
+    entries = []
     for name in targets:
         fs = C.FEATURE_SETS[name]
-        rows = table if name == C.BETA.name else table.where(F.col(fs.level_column).isNotNull())
-        parts.append(rows.select(
-            *C.ROW_KEYS,
+        entry = F.struct(
             F.lit(name).alias("target"),
             F.array(*[F.col(f).cast("double") for f in fs.vector_features]).alias("features"),
             F.col(fs.label).cast("double").alias("label"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        )
+        if name != C.BETA.name:
+            entry = F.when(F.col(fs.level_column).isNotNull(), entry)
+        entries.append(entry)
+    exploded = table.select(*C.ROW_KEYS, F.explode(F.array(*entries)).alias("_e"))
+    return exploded.where(F.col("_e").isNotNull()).select(
+        *C.ROW_KEYS, "_e.target", "_e.features", "_e.label")
 
 
 def with_sides(assembled: DataFrame) -> DataFrame:
-    """Each assembled row once per fold, with foldNumber and data_set for its target."""
-    beta = shuffle_split_sides(assembled.where(F.col("target") == C.BETA.name))
-    alpha = kfold_sides(kfold_assign(assembled.where(F.col("target") == C.ALPHA.name))).drop("fold")
-    return beta.unionByName(alpha)
+    """Each assembled row once per fold, with foldNumber and data_set for its target.
+
+    The score uses shuffle split k (test when h(seed, k, keys) < 0.2 * 2**32),
+    the count disjoint folds (test when h(seed, keys) mod 5 = k); both are
+    assigned in one pass over the rows.
+    """
+    out = assembled.withColumn("foldNumber", F.explode(F.sequence(F.lit(0), F.lit(C.N_FOLDS - 1))))
+    split_test = row_hash(C.SPLIT_SEED, C.ROW_KEYS, F.col("foldNumber")) < F.lit(C.TEST_FRACTION * HASH_RANGE)
+    fold_test = F.pmod(row_hash(C.SPLIT_SEED, C.ROW_KEYS), F.lit(C.N_FOLDS)) == F.col("foldNumber")
+    is_test = F.when(F.col("target") == C.BETA.name, split_test).otherwise(fold_test)
+    side = F.when(is_test, F.lit(C.TEST_SIDE)).otherwise(F.lit(C.TRAIN_SIDE))
+    return out.withColumn("data_set", side)
 
 
 def stand_in_scores(assembled: DataFrame) -> DataFrame:
-    """R² per region, target, candidate feature, fold and side, the feature as prediction."""
+    """R² per region, target, candidate feature, fold and side, the feature as prediction.
+
+    All candidates of both targets are scored in one aggregation; candidate i
+    is the i-th entry of the target's feature vector.
+    """
     sided = with_sides(assembled)
-    parts = []
-    for name, fs in C.FEATURE_SETS.items():
-        rows = sided.where(F.col("target") == name)
-        preds = {f: F.col("features").getItem(i) for i, f in enumerate(fs.vector_features)}
-        parts.append(r2_scores(rows, [*GROUP, "data_set"], "label", preds))
-    out = parts[0].unionByName(parts[1])
-    return out.select(C.REGION, "target", "model", F.col("foldNumber").cast("int"), "data_set", "r2_score")
+    width = max(len(fs.vector_features) for fs in C.FEATURE_SETS.values())
+    preds = {str(i): F.get(F.col("features"), i) for i in range(width)}
+    long = r2_scores(sided, [*GROUP, "data_set"], "label", preds, model_col="_i")
+    name = F.lit(None).cast("string")
+    for tname, fs in C.FEATURE_SETS.items():
+        names = F.array(*[F.lit(f) for f in fs.vector_features])
+        name = F.when(F.col("target") == tname,
+                      F.try_element_at(names, F.col("_i").cast("int") + 1)).otherwise(name)
+    return long.withColumn("model", name).where(F.col("model").isNotNull()).select(
+        C.REGION, "target", "model", F.col("foldNumber").cast("int"), "data_set", "r2_score")
 
 
 def linear_cv(sided: DataFrame) -> tuple[DataFrame, DataFrame]:
