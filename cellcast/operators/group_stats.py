@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from cellcast import columns as C
 from cellcast.functions.numeric import round_half_even
 from cellcast.operators.joins import DEFAULT_ROWS_PER_TASK, attach_by_key
+from cellcast.operators.positions import expand_counts
 
 COMBO_KEYS = [C.REGION, C.CELL, C.SLOT, C.WEEKDAY, C.HUMIDITY, C.TEMPERATURE, C.DISTRICT]
 
@@ -158,9 +159,12 @@ def group_stat_features(
     enriched = enriched.drop(
         "_score_sum", "_score_n", "_count_sum", "_count_n", "_count_max"
     )
-    out = attach_by_key(obs, enriched, COMBO_KEYS, "n_rows", rows_per_task=rows_per_task,
+    # Copies are collapsed to one row with a multiplicity before the join and
+    # expanded after it, so a large group of identical rows never meets in one task.
+    distinct_rows = obs.groupBy(*obs.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    out = attach_by_key(distinct_rows, enriched, COMBO_KEYS, "n_rows", rows_per_task=rows_per_task,
                         counts=row_combos)
-    out = with_alpha_rate(out)
+    out = with_alpha_rate(expand_counts(out, "_copies"))
     return out.select(*obs.columns, *C.STAT_COLUMNS, "alpha_rate")
 
 
@@ -216,8 +220,9 @@ def ratio_to_group_max(obs: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TAS
         F.max(C.COUNT).cast("double").alias("mtr_alpha_max"),
         F.count(F.lit(1)).alias("n_rows"),
     )
-    rows = obs.select(C.REGION, C.CELL, C.DATE, C.SLOT, C.COUNT)
+    rows = (obs.select(C.REGION, C.CELL, C.DATE, C.SLOT, C.COUNT)
+            .groupBy(C.REGION, C.CELL, C.DATE, C.SLOT, C.COUNT).agg(F.count(F.lit(1)).alias("_copies")))
     out = attach_by_key(rows, cell_max, [C.REGION, C.CELL], "n_rows", null_safe=False,
                         rows_per_task=rows_per_task)
-    return with_alpha_rate(out).select(C.REGION, C.CELL, C.DATE, C.SLOT, C.COUNT,
+    return with_alpha_rate(expand_counts(out, "_copies")).select(C.REGION, C.CELL, C.DATE, C.SLOT, C.COUNT,
                                        "mtr_alpha_max", "alpha_rate")
