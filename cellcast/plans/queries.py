@@ -180,6 +180,10 @@ def unmatched_train_rows(spark: SparkSession, root: str) -> DataFrame:
     return tt.unmatched_rows(_parts(spark, root))
 
 
+def district_backoff_report(spark: SparkSession, root: str) -> DataFrame:
+    return tt.district_backoff_report(_parts(spark, root))
+
+
 def training_table(spark: SparkSession, root: str) -> DataFrame:
     """The flagship: every region's training table, statistics over the whole period."""
     return tt.training_table(_obs(spark, root))

@@ -149,6 +149,25 @@ def level_counts(parts: TrainingParts) -> DataFrame:
     )
 
 
+def district_backoff_report(parts: TrainingParts) -> DataFrame:
+    """Per region, district and target: training rows, rows filled at district level, rows dropped.
+
+    A high district share points at districts whose cells lack history.
+    """
+    targets = F.array(
+        F.struct(F.lit(C.BETA.name).alias("target"), F.col(C.BETA.level_column).alias("level")),
+        F.struct(F.lit(C.ALPHA.name).alias("target"), F.col(C.ALPHA.level_column).alias("level")),
+    )
+    counts = (
+        parts.looked_up.select(C.REGION, C.DISTRICT, F.explode(targets).alias("_t"))
+        .groupBy(C.REGION, C.DISTRICT, F.col("_t.target").alias("target"))
+        .agg(F.count(F.lit(1)).alias("train_rows"),
+             F.count(F.when(F.col("_t.level") == 5, 1)).alias("district_rows"),
+             F.count(F.when(F.col("_t.level").isNull(), 1)).alias("dropped_rows"))
+    )
+    return counts.withColumn("district_share", F.col("district_rows") / F.col("train_rows"))
+
+
 def unmatched_rows(parts: TrainingParts) -> DataFrame:
     """Training rows that no level matched, once per target that dropped them."""
     targets = F.array(
