@@ -3,11 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cellcast.llm.decontaminate import benchmark_matches
+from cellcast.llm.line_dedup import drop_common_lines
+from cellcast.llm.mixing import mix_sources
 from cellcast.llm.near_duplicates import near_duplicate_classes
+from cellcast.llm.quality import quality_scores
 from cellcast.llm.tables import read
 
+SOURCE_WEIGHTS = (3, 1, 2)
+
+
+def common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's lines, those shared by ten or more documents, and the hash of what stays."""
+    kept = drop_common_lines(read(spark, folder, "documents"), min_documents=10)
+    return kept.select("doc_id", "n_lines", "n_dropped",
+                       F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's calibrated probability of good quality."""
+    return quality_scores(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix of one and a half times the corpus takes from every document."""
+    mix = mix_sources(read(spark, folder, "documents"), sources=F.array("source"), weights=SOURCE_WEIGHTS)
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near duplicates, by sets of four-word shingles."""
     return near_duplicate_classes(read(spark, folder, "documents"), shingle=4)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that stand in documents, exactly or reworded."""
+    return benchmark_matches(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

@@ -96,10 +96,10 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def hash_words(texts: pa.Array, fold: bool) -> Words:
-    """All words of a text column; ``fold`` ignores the case of A-Z."""
+def hash_words(texts: pa.Array, fold: bool, breaks: np.ndarray = SPACE) -> Words:
+    """All words of a text column; ``fold`` ignores the case of A-Z, ``breaks`` marks the bytes between words."""
     data, offsets = text_buffer(texts)
-    inside = ~SPACE[data]
+    inside = ~breaks[data]
     opens = np.ones(len(data) + 1, bool)
     opens[1:] = ~np.append(inside, False)[:-1] if len(data) else True
     opens[offsets] = True
