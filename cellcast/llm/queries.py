@@ -10,6 +10,7 @@ from cellcast.llm.line_dedup import drop_common_lines
 from cellcast.llm.mixing import mix_sources
 from cellcast.llm.near_duplicates import near_duplicate_classes
 from cellcast.llm.quality import quality_scores
+from cellcast.llm.substring_dedup import drop_repeated_passages
 from cellcast.llm.tables import read
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -41,3 +42,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that stand in documents, exactly or reworded."""
     return benchmark_matches(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words, those in passages of 35 words found elsewhere, and the hash of what stays."""
+    kept = drop_repeated_passages(read(spark, folder, "documents"), length=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
