@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellcast.llm.words import SPACE, hash_words, slices
+from cellcast.llm.words import PUNCTUATION, Vocabulary, hash_words, slices
 
 PASSAGE = 64
 WINDOW, STEP = 64, 16
@@ -29,14 +29,11 @@ BLOCK_ITEMS = 20_000
 # Words in a larger share of the documents than this say nothing about a passage, unless it has few others.
 COMMON = 0.1
 
-_BREAKS = SPACE.copy()
-_BREAKS[list(b".,;:!?\"'()[]{}<>*#$%&|/\\-_+=~`^@")] = True
-
 
 def _passages(texts: list[str], answers: list[str | None]) -> tuple[list[int], list[np.ndarray], list[np.ndarray]]:
     """(item, word hashes, answer's word hashes) of each passage; long items have overlapping ones."""
-    words = hash_words(pa.array(texts, pa.string()), True, _BREAKS)
-    said = hash_words(pa.array(answers, pa.string()), True, _BREAKS)
+    words = hash_words(pa.array(texts, pa.string()), True, PUNCTUATION)
+    said = hash_words(pa.array(answers, pa.string()), True, PUNCTUATION)
     item, passages, answer = [], [], []
     for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
         for at in range(a, max(a + 1, b - PASSAGE // 2), PASSAGE // 2):
@@ -47,28 +44,12 @@ def _passages(texts: list[str], answers: list[str | None]) -> tuple[list[int], l
     return item, passages, answer
 
 
-class _Vocabulary:
-    """Finds the places of known word hashes in long arrays of hashes."""
-
-    def __init__(self, hashes: np.ndarray) -> None:
-        self.hashes = np.unique(hashes)
-        self.seen = np.zeros(1 << 20, bool)
-        self.seen[self.hashes >> np.uint64(44)] = True
-
-    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(index in ``words``, index of the known word) of every word that is known."""
-        at = np.flatnonzero(self.seen[words >> np.uint64(44)])
-        code = np.minimum(np.searchsorted(self.hashes, words[at]), len(self.hashes) - 1)
-        known = self.hashes[code] == words[at]
-        return at[known], code[known]
-
-
-def _frequencies(known: _Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _frequencies(known: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The number of a partition's documents that hold each known word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = np.zeros(len(known.hashes), np.int64)
         for batch in slices(batches, "text"):
-            words = hash_words(batch.column("text"), True, _BREAKS)
+            words = hash_words(batch.column("text"), True, PUNCTUATION)
             at, code = known.find(words.hash)
             pairs = np.unique(words.row[at] * len(count) + code)
             count += np.bincount(pairs % len(count), minlength=len(count))
@@ -110,12 +91,12 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def _search(known: _Vocabulary, space: np.ndarray, targets: np.ndarray, items: list, passages: list[np.ndarray],
+def _search(known: Vocabulary, space: np.ndarray, targets: np.ndarray, items: list, passages: list[np.ndarray],
             answers: list[np.ndarray], cosine: float, covered: float, answered: float,
             ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            words = hash_words(batch.column("text"), True, _BREAKS)
+            words = hash_words(batch.column("text"), True, PUNCTUATION)
             at, code = known.find(words.hash)
             told = space[code].any(1)
             at, code = at[told], code[told]
@@ -176,7 +157,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, id_column: str =
         owner, passages, answers = _passages([r.text for r in part], [r.answer for r in part])
         if not passages:
             continue
-        known = _Vocabulary(np.concatenate(passages))
+        known = Vocabulary(np.concatenate(passages))
         documents = np.zeros(len(known.hashes))
         for r in rows.select("text").mapInArrow(_frequencies(known), "word long, documents long") \
                 .groupBy("word").agg(F.sum("documents").alias("n")).toLocalIterator():

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.llm.decontaminate import benchmark_matches
+from cellcast.llm.hash_forest import nearest_vectors
 from cellcast.llm.line_dedup import drop_common_lines
 from cellcast.llm.mixing import mix_sources
 from cellcast.llm.near_duplicates import near_duplicate_classes
@@ -48,3 +49,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's words, those in passages of 35 words found elsewhere, and the hash of what stays."""
     kept = drop_repeated_passages(read(spark, folder, "documents"), length=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, among all of them."""
+    return nearest_vectors(read(spark, folder, "embeddings"), queries=F.col("vec_id") % 20 == 0)

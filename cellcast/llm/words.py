@@ -18,6 +18,8 @@ import pyarrow as pa
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+PUNCTUATION = SPACE.copy()
+PUNCTUATION[list(b".,;:!?\"'()[]{}<>*#$%&|/\\-_+=~`^@")] = True
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
@@ -124,3 +126,19 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
             to = min(max(to, at + 1), batch.num_rows)
             yield batch.slice(at, to - at)
             at = to
+
+
+class Vocabulary:
+    """Finds the places of known word hashes in long arrays of hashes."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self.hashes = np.unique(hashes)
+        self.seen = np.zeros(1 << 20, bool)
+        self.seen[self.hashes >> np.uint64(44)] = True
+
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(index in ``words``, index of the known word) of every word that is known."""
+        at = np.flatnonzero(self.seen[words >> np.uint64(44)])
+        code = np.minimum(np.searchsorted(self.hashes, words[at]), len(self.hashes) - 1)
+        known = self.hashes[code] == words[at]
+        return at[known], code[known]
