@@ -63,7 +63,7 @@ def drop_common_lines(docs: DataFrame, *, id_column: str = "doc_id", text_column
 
     Lines are the stretches between line feeds; a null or empty text is one
     empty line. Kept lines are unchanged. Adds n_lines (before dropping) and
-    n_dropped; all other columns and all rows stay.
+    n_dropped, in place of columns of these names; all others and all rows stay.
     """
     keep = line_keep_runs(docs, id_column=id_column, text_column=text_column, min_documents=min_documents,
                           min_length=min_length, keep_first=keep_first).withColumnRenamed("row", "_row") \
@@ -76,4 +76,4 @@ def drop_common_lines(docs: DataFrame, *, id_column: str = "doc_id", text_column
         "n_lines": F.size(lines).cast("long"),
         "n_dropped": F.coalesce("_dropped", F.lit(0)).cast("long"),
         text_column: F.when(F.col("_keep").isNull(), F.col(text_column)).otherwise(kept)})
-        .select(*docs.columns, "n_lines", "n_dropped"))
+        .select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped"))

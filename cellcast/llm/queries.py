@@ -7,14 +7,25 @@ from pyspark.sql import functions as F
 
 from cellcast.llm.decontaminate import benchmark_matches
 from cellcast.llm.hash_forest import nearest_vectors
+from cellcast.llm.licence_scan import licence_matches
+from cellcast.llm.licences import TEMPLATES
 from cellcast.llm.line_dedup import drop_common_lines
 from cellcast.llm.mixing import mix_sources
 from cellcast.llm.near_duplicates import near_duplicate_classes
 from cellcast.llm.quality import quality_scores
 from cellcast.llm.substring_dedup import drop_repeated_passages
 from cellcast.llm.tables import read
+from cellcast.llm.url_filter import judge_urls
+from cellcast.llm.warc import derived_records
 
 SOURCE_WEIGHTS = (3, 1, 2)
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
 
 
 def common_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,3 +65,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding, among all of them."""
     return nearest_vectors(read(spark, folder, "embeddings"), queries=F.col("vec_id") % 20 == 0)
+
+
+def licence_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold the text or the notice of a known licence."""
+    return licence_matches(read(spark, folder, "documents"), TEMPLATES)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The rule and the verdict for every page's address."""
+    return judge_urls(read(spark, folder, "pages"), URL_RULES)
+
+
+def page_derivatives(spark: SparkSession, folder: str) -> DataFrame:
+    """A metadata and a plain-text record for every page."""
+    return derived_records(read(spark, folder, "pages"))
