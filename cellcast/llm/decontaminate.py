@@ -23,11 +23,15 @@ from cellcast.llm.words import PUNCTUATION, Vocabulary, hash_words, slices
 
 PASSAGE = 64
 WINDOW, STEP = 64, 16
-RANK = 64
+RANK = 192
+# Passages whose words are counted side by side: bounds the table of counts.
+PASSAGES_AT_ONCE = 512
 # Benchmark rows handled at once: bounds what is sent to every task. More rows take more passes.
 BLOCK_ITEMS = 20_000
 # Words in a larger share of the documents than this say nothing about a passage, unless it has few others.
 COMMON = 0.1
+# Different words that a passage and the text around it have in common at least, if the passage has as many.
+LEAST_SHARED = 5
 
 
 def _passages(texts: list[str], answers: list[str | None]) -> tuple[list[int], list[np.ndarray], list[np.ndarray]]:
@@ -91,41 +95,59 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def _search(known: Vocabulary, space: np.ndarray, targets: np.ndarray, items: list, passages: list[np.ndarray],
-            answers: list[np.ndarray], cosine: float, covered: float, answered: float,
+def _search(known: Vocabulary, space: np.ndarray, targets: np.ndarray, matrix: list[tuple[list[int], list[float]]],
+            needed: np.ndarray, items: list, passages: list[np.ndarray], answers: list[np.ndarray],
+            cosine: float, covered: float, answered: float,
             ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    # The passages that hold each word, one after the other.
+    owner = np.repeat(np.arange(len(matrix)), [len(c) for c, _ in matrix])
+    word = np.concatenate([c for c, _ in matrix]).astype(int)
+    order = np.argsort(word, kind="stable")
+    owner, first_owner = owner[order], np.searchsorted(word[order], np.arange(len(space) + 1))
+    told_words = np.diff(first_owner) > 0
+    before, after = PASSAGE // STEP, (WINDOW + PASSAGE) // STEP - 1
+    reach = before + after
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = hash_words(batch.column("text"), True, PUNCTUATION)
             at, code = known.find(words.hash)
-            told = space[code].any(1)
+            told = told_words[code]
             at, code = at[told], code[told]
             # Steps of words within a text, numbered over the batch; a window is WINDOW // STEP of them.
             steps = np.diff(words.first) // STEP + WINDOW // STEP
             base = np.concatenate([[0], np.cumsum(steps)])
             place = base[words.row[at]] + (at - words.first[words.row[at]]) // STEP
             found: dict[tuple[int, int], float] = {}
-            if len(at):
-                full, cut = np.unique(place, return_index=True)
-                sums = np.add.reduceat(space[code], cut)
-                windows = np.unique((full[:, None] - np.arange(WINDOW // STEP)).ravel())
-                windows = windows[windows >= 0]
-                vectors = np.zeros((len(windows), space.shape[1]), np.float32)
-                for k in range(WINDOW // STEP):
-                    hit = np.minimum(np.searchsorted(full, windows + k), len(full) - 1)
-                    vectors += np.where((full[hit] == windows + k)[:, None], sums[hit], 0)
+            # Words of each passage in each step; text around a window that lacks too many can't match the passage.
+            times = np.diff(first_owner)[code]
+            which = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(first_owner[code], times)
+            step, passage_of = np.repeat(place, times), owner[which]
+            for lo in range(0, len(targets), PASSAGES_AT_ONCE):
+                some = min(PASSAGES_AT_ONCE, len(targets) - lo)
+                own = (passage_of >= lo) & (passage_of < lo + some)
+                shared = np.bincount((step[own] + reach + 1) * some + passage_of[own] - lo, minlength=(base[-1] + 3 * reach + 1) * some)
+                upto = np.cumsum(shared.reshape(-1, some), axis=0, dtype=np.int32)
+                # The region of window w is the steps from w - before to w + after.
+                held = upto[reach + after + 1:reach + after + 1 + base[-1]] - upto[reach - before:reach - before + base[-1]]
+                near = np.argwhere(held >= needed[lo:lo + some])
+                windows, back = np.unique(near[:, 0], return_inverse=True)
+                first, last = np.searchsorted(place, windows), np.searchsorted(place, windows + WINDOW // STEP)
+                vectors = np.array([space[code[i:j]].sum(0) for i, j in zip(first, last, strict=True)]).reshape(-1, space.shape[1])
                 vectors /= np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
-                for lo in range(0, len(windows), 4096):
-                    near = np.argwhere(vectors[lo:lo + 4096] @ targets.T >= cosine)
-                    for w, p in near.tolist():
-                        r = int(np.searchsorted(base, windows[lo + w], side="right")) - 1
-                        start = words.first[r] + (windows[lo + w] - base[r]) * STEP
-                        passage = passages[p]
-                        text = words.hash[max(words.first[r], start - PASSAGE):min(words.first[r + 1], start + WINDOW + PASSAGE)]
-                        share = common_subsequence(passage, text) / len(passage)
-                        holds = len(answers[p]) and np.isin(answers[p], text).all()
-                        if share >= covered or (holds and share >= answered):
-                            found[r, p] = max(found.get((r, p), 0), share)
+                close = (vectors[back] * targets[lo + near[:, 1]]).sum(1) >= cosine
+                for w, p in near[close].tolist():
+                    p += lo
+                    r = int(np.searchsorted(base, w, side="right")) - 1
+                    if found.get((r, p)) == 1:
+                        continue
+                    start = words.first[r] + (w - base[r]) * STEP
+                    passage = passages[p]
+                    text = words.hash[max(words.first[r], start - PASSAGE):min(words.first[r + 1], start + WINDOW + PASSAGE)]
+                    share = common_subsequence(passage, text) / len(passage)
+                    holds = len(answers[p]) and np.isin(answers[p], text).all()
+                    if share >= covered or (holds and share >= answered):
+                        found[r, p] = max(found.get((r, p), 0), share)
             ids, pairs = batch.column("id"), list(found)
             yield pa.RecordBatch.from_arrays([
                 ids.take(pa.array([r for r, _ in pairs], pa.int64())), pa.array([items[p] for _, p in pairs], pa.int64()),
@@ -135,7 +157,7 @@ def _search(known: Vocabulary, space: np.ndarray, targets: np.ndarray, items: li
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
                       item_column: str = "item_id", item_text: str = "text", answer_column: str | None = None,
-                      cosine: float = 0.35, covered: float = 0.75, answered: float = 0.5) -> DataFrame:
+                      cosine: float = 0.4, covered: float = 0.75, answered: float = 0.5) -> DataFrame:
     """(id_column, item_column, covered) for each benchmark item found in a document.
 
     ``covered`` is the share of a passage of the item (64 words at most) that
@@ -164,12 +186,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, id_column: str =
             documents[r.word] = r.n
         idf = np.log((n_docs + 1) / (documents + 1)) + 0.1
         telling = documents <= max(COMMON * n_docs, 2)
-        matrix = []
-        for words in passages:
+        matrix, needed = [], []
+        for words, said in zip(passages, answers, strict=True):
             code, count = np.unique(known.find(words)[1], return_counts=True)
-            rare = telling[code]
-            use = rare if rare.sum() >= min(5, len(code)) else np.ones(len(code), bool)
+            spare = int((1 - (min(answered, covered) if len(said) else covered)) * len(words))
+            # The rarest words, and always enough that some must stand in any match.
+            use = np.argsort(-idf[code], kind="stable")[:max(int(telling[code].sum()), spare + LEAST_SHARED)]
             matrix.append((code[use].tolist(), (idf[code[use]] * count[use]).tolist()))
+            needed.append(max(1, len(use) - spare))
         used = np.zeros(len(idf), bool)
         used[np.concatenate([c for c, _ in matrix]).astype(int)] = True
         basis = latent_space(spark.createDataFrame(matrix, "word array<int>, weight array<double>").repartition(4),
@@ -177,7 +201,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, id_column: str =
         space = (basis * (idf * used)[:, None]).astype(np.float32)
         targets = np.stack([np.asarray(w) @ basis[c] for c, w in matrix])
         targets = (targets / np.maximum(np.linalg.norm(targets, axis=1), 1e-9)[:, None]).astype(np.float32)
-        hits = rows.mapInArrow(_search(known, space, targets, [part[i].item for i in owner], passages, answers,
+        hits = rows.mapInArrow(_search(known, space, targets, matrix, np.array(needed), [part[i].item for i in owner], passages, answers,
                                        cosine, covered, answered), "id long, item long, covered double")
         found = hits if found is None else found.union(hits)
     if found is None:
