@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EIGEN_CUTOFF = 1e-14
+# A feature whose spread is below this share of its mean is constant but for rounding.
+CONSTANT_SPREAD = 1e-10
 
 
 def _x(i: int) -> str:
@@ -64,6 +66,8 @@ def _solve(pdf: pd.DataFrame, group_cols: list[str], p: int) -> pd.DataFrame:
             g[i, j] = g[j, i] = r[f"_g{i}_{j}"]
         b = np.array([r[f"_b{i}"] for i in range(p)], dtype=float)
         mean_x = np.array([r[f"_m{i}"] for i in range(p)], dtype=float)
+        constant = np.sqrt(np.diag(g) / r["n_rows"]) <= CONSTANT_SPREAD * np.abs(mean_x)
+        g[constant, :] = g[:, constant] = b[constant] = 0.0
         w = np.linalg.eigvalsh(g) if p else np.array([])
         cond = float(np.sqrt(w.max() / w.min())) if p and w.min() > 0 else float("inf")
         scale = np.sqrt(np.diag(g))

@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cellcast import columns as C
+from cellcast.operators.linear import fit_groups
 from cellcast.plans import cross_validate as cv
 from cellcast.plans.training_table import training_table
 from cellcast.session import cut_lineage
@@ -40,3 +42,11 @@ def test_linear_cv_matches_numpy(spark, smallest):
             assert got[(region, target, fold, side)] == pytest.approx(want, rel=1e-6, abs=1e-6)
             checked += 1
     assert checked > 0
+
+
+def test_a_constant_feature_gets_no_weight(spark):
+    rows = [(1, float(i), 0.1, 3.0 * i + 2) for i in range(1000)]
+    df = spark.createDataFrame(rows, "g int, a double, b double, y double").repartition(7)
+    fit = fit_groups(df, ["g"], [F.col("a"), F.col("b")], F.col("y")).first()
+    assert fit.coefficients == pytest.approx([3.0, 0.0], abs=1e-9)
+    assert fit.intercept == pytest.approx(2.0, abs=1e-6)
