@@ -8,6 +8,8 @@ session's output root, ``cellcast.output.root``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -94,10 +96,15 @@ def check_cell_registry(spark: SparkSession, root: str) -> DataFrame:
 STORE_DAYS_PER_BATCH = 7
 
 
+def _store_path(spark: SparkSession, root: str, name: str) -> str:
+    """A folder of its own for each input table, so that stores of different tables never mix."""
+    table = hashlib.sha256(table_path(root, "grid_observations").encode()).hexdigest()[:16]
+    return join_path(output_root(spark), f"{name}/table={table}")
+
+
 def upsert_observations(spark: SparkSession, root: str) -> DataFrame:
     """The latest-version store after merging the table in load-day order."""
-    path = join_path(output_root(spark), "store")
-    return upsert_all(spark, _raw(spark, root), path, STORE_DAYS_PER_BATCH)
+    return upsert_all(spark, _raw(spark, root), _store_path(spark, root, "store"), STORE_DAYS_PER_BATCH)
 
 
 # Group statistics and the split ---------------------------------------------
@@ -205,7 +212,7 @@ def training_table_clean(spark: SparkSession, root: str) -> DataFrame:
     """
     out = output_root(spark)
     # One batch of every load day: the merged store is the same for any batching.
-    store = upsert_all(spark, _raw(spark, root), join_path(out, "clean_store/store"), 366)
+    store = upsert_all(spark, _raw(spark, root), _store_path(spark, root, "clean_store/store"), 366)
     clean, quarantine = quality.validate_observations(store)
     quarantine.write.mode("overwrite").parquet(join_path(out, "clean_store/quarantine"))
     table = tt.training_table(with_nan_as_null(clean))

@@ -7,6 +7,7 @@ works. Rewriting for the same run date replaces earlier output.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,21 @@ def join_path(root: str, rel: str) -> str:
     return f"{root.rstrip('/')}/{rel}"
 
 
+def _write_single_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as one CSV file, not a folder, replacing an earlier file."""
+    spark = df.sparkSession
+    fs_api = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    staging, target = fs_api.Path(f"{path}.staging-{uuid.uuid4().hex}"), fs_api.Path(path)
+    fs = target.getFileSystem(conf)
+    df.write.option("header", True).csv(staging.toString())
+    try:
+        part = fs.globStatus(fs_api.Path(staging, "part-*"))[0].getPath()
+        fs_api.FileUtil.copy(fs, part, fs, target, False, True, conf)
+    finally:
+        fs.delete(staging, True)
+
+
 def write_log_csv(log: DataFrame, root: str, run_date: str,
                   targets: Iterable[str] = (C.BETA.name, C.ALPHA.name)) -> list[str]:
     """One CSV per target at logs/{target}_log_{date}.csv, with header, in log order.
@@ -49,11 +65,11 @@ def write_log_csv(log: DataFrame, root: str, run_date: str,
     paths = []
     for target in targets:
         path = join_path(root, log_path_text(target, run_date))
-        (log.where(F.col("target") == target)
+        _write_single_csv(
+            log.where(F.col("target") == target)
             .select(*LOG_COLUMNS)
             .repartition(1)
-            .sortWithinPartitions(C.REGION_NAME, "model", "data_set", "foldNumber")
-            .write.mode("overwrite").option("header", True).csv(path))
+            .sortWithinPartitions(C.REGION_NAME, "model", "data_set", "foldNumber"), path)
         paths.append(path)
     return paths
 
