@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellcast.llm.tables import row_key
+from cellcast.llm.tables import row_key, stored
 
 BLANKS = " \t\n\x0b\x0c\r"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -35,10 +35,11 @@ def line_keep_runs(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
     position, stays. Repeated rows count as one document.
     """
     line = F.translate(F.btrim(F.col("line"), F.lit(BLANKS)), _UPPER, _UPPER.lower())
-    lines = (docs.select(row_key(id_column, text_column).alias("row"), F.col(id_column).alias("id"),
-                         F.posexplode(_lines(text_column)).alias("pos", "line"))
-             .withColumn("line", line).where(F.length("line") >= min_length)
-             .select(F.xxhash64("line").alias("h1"), F.hash("line", F.lit(1)).alias("h2"), "id", "row", "pos"))
+    # Written once: finding the ranges, sorting and looking up the common lines each read the hashes.
+    lines = stored(docs.select(row_key(id_column, text_column).alias("row"), F.col(id_column).alias("id"),
+                               F.posexplode(_lines(text_column)).alias("pos", "line"))
+                   .withColumn("line", line).where(F.length("line") >= min_length)
+                   .select(F.xxhash64("line").alias("h1"), F.hash("line", F.lit(1)).alias("h2"), "id", "row", "pos"))
     ordered = (lines.repartitionByRange("h1", "h2", "id", "row", "pos")
                .sortWithinPartitions("h1", "h2", "id", "row", "pos"))
     per_document = ordered.groupBy("h1", "h2", "id", "row").agg(F.min("pos").alias("pos"))
