@@ -26,7 +26,6 @@ _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 _LANGUAGE = re.compile(r"<html\b[^>]*?\blang=[\"']?([\w-]+)", re.I)
 _LINK = re.compile(r"<(a|link|img|script|iframe)\b[^>]*?\b(?:href|src)=(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_BLANKS = re.compile(r"[^\S\n]+")
 # The date of captures of unknown time; the format requires one.
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
@@ -43,7 +42,7 @@ def record_id(*parts: str) -> str:
 def plain_text(html: str) -> str:
     """The visible text: a line per block, blanks run together, entities resolved."""
     text = _TAG.sub("", _BLOCK.sub("\n", _HIDDEN.sub(" ", html).replace("\n", " ")))
-    lines = (_BLANKS.sub(" ", unescape(line)).strip() for line in text.split("\n"))
+    lines = (" ".join(unescape(line).split()) for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
 
 
