@@ -5,13 +5,13 @@
 * ``rf``   random forest: 100 trees of depth 6 on bootstrap samples, every
            feature considered at every split;
 * ``xgb``  gradient-boosted trees grown level by level: 100 rounds, depth 6,
-           learning rate 0.3;
-* ``lgbm`` gradient-boosted trees with at most 64 leaves and 20 rows per
-           leaf: 100 rounds, learning rate 0.1.
+           learning rate 0.3, an L2 penalty of 1 on the leaves;
+* ``lgbm`` gradient-boosted trees with at most 64 leaves and at least 20 rows
+           per leaf: 100 rounds, learning rate 0.1.
 
-The tree families are MLlib estimators. MLlib's squared-error boosting fits
-each tree to twice the residual, so its ``stepSize`` is half the nominal
-learning rate; a depth of 6 bounds a tree to 64 leaves.
+The forest is an MLlib estimator. The boosted families are grown for all
+regions and folds at once (see :mod:`cellcast.operators.boosting`); a depth of
+6 bounds a tree to 64 leaves.
 """
 
 from __future__ import annotations
@@ -21,17 +21,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellcast.operators.boosting import BoostedFoldModel, Boosting
 from cellcast.operators.linear import predict as linear_predict
 
+BOOSTED = {"xgb": Boosting(rate=0.3, l2=1.0, min_rows=1), "lgbm": Boosting(rate=0.1, l2=0.0, min_rows=20)}
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -39,19 +37,11 @@ class TreeSettings:
     depth: int = 6
 
 
-def tree_estimator(family: str, settings: TreeSettings = TreeSettings()):
-    """An MLlib estimator reading ``vec`` and ``label`` for a tree family."""
-    common = dict(featuresCol="vec", labelCol="label", predictionCol="prediction",
-                  maxDepth=settings.depth)
-    if family == "rf":
-        return RandomForestRegressor(numTrees=settings.rounds, featureSubsetStrategy="all",
-                                     subsamplingRate=1.0, bootstrap=True, **common)
-    if family == "xgb":
-        return GBTRegressor(maxIter=settings.rounds, stepSize=0.15, maxBins=256, **common)
-    if family == "lgbm":
-        return GBTRegressor(maxIter=settings.rounds, stepSize=0.05, minInstancesPerNode=20,
-                            maxBins=255, **common)
-    raise ValueError(f"unknown tree family {family!r}")
+def forest_estimator(settings: TreeSettings = TreeSettings()) -> RandomForestRegressor:
+    """A random forest reading ``vec`` and ``label``."""
+    return RandomForestRegressor(featuresCol="vec", labelCol="label", predictionCol="prediction",
+                                 maxDepth=settings.depth, numTrees=settings.rounds,
+                                 featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True)
 
 
 def with_vector(df: DataFrame) -> DataFrame:
@@ -81,10 +71,10 @@ class LinearFoldModel:
         return LinearFoldModel(body["intercept"], body["coefficients"])
 
 
-class TreeFoldModel:
-    """An MLlib tree model that scores a ``features`` array column."""
+class ForestFoldModel:
+    """An MLlib random forest that scores a ``features`` array column."""
 
-    def __init__(self, model):
+    def __init__(self, model: RandomForestRegressionModel):
         self.model = model
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -94,12 +84,10 @@ class TreeFoldModel:
         self.model.write().overwrite().save(path)
 
     @staticmethod
-    def load(spark: SparkSession, path: str, family: str) -> "TreeFoldModel":
-        cls = RandomForestRegressionModel if family == "rf" else GBTRegressionModel
-        return TreeFoldModel(cls.load(path))
+    def load(spark: SparkSession, path: str) -> "ForestFoldModel":
+        return ForestFoldModel(RandomForestRegressionModel.load(path))
 
 
 def load_fold_model(spark: SparkSession, path: str, family: str):
-    if family == "lm":
-        return LinearFoldModel.load(spark, path)
-    return TreeFoldModel.load(spark, path, family)
+    kinds = {"lm": LinearFoldModel, "rf": ForestFoldModel} | dict.fromkeys(BOOSTED, BoostedFoldModel)
+    return kinds[family].load(spark, path)

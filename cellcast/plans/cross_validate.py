@@ -7,9 +7,10 @@ and scored with R² on both sides; the family with the highest sum of
 test-side R² among the eligible ones keeps its five fold models.
 
 The linear family is fitted for all regions and folds at once from
-aggregates. Tree families are MLlib fits, one per region, target and fold,
-submitted concurrently from a small thread pool; each reads the
-checkpointed training rows, so no fit replays the feature plan.
+aggregates, and so are the boosted families, level by level. Random forests
+are MLlib fits, one per region, target and fold, submitted concurrently from
+a small thread pool; each reads the checkpointed training rows, so no fit
+replays the feature plan.
 """
 
 from __future__ import annotations
@@ -17,26 +18,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcast import columns as C
 from cellcast.operators import linear
 from cellcast.functions.hashing import HASH_RANGE, row_hash
 from cellcast.operators.metrics import r2_scores, select_best, sum_fold_scores
+from cellcast.operators.boosting import boost, score_groups
 from cellcast.operators.models import (
+    BOOSTED,
+    ForestFoldModel,
     LinearFoldModel,
-    TreeFoldModel,
     TreeSettings,
-    tree_estimator,
+    forest_estimator,
     with_vector,
 )
 
 # The families the original job let compete for each target.
 DEFAULT_ELIGIBLE = {C.BETA.name: ["lgbm"], C.ALPHA.name: ["xgb"]}
 GROUP = [C.REGION, "target", "foldNumber"]
-# Train rows per input partition of one tree fit. Small folds fit from one
+# Train rows per input partition of one forest fit. Small folds fit from one
 # partition (MLlib's per-iteration jobs then cost one task each); large folds
 # keep enough partitions to spread the work.
 ROWS_PER_FIT_PARTITION = 500_000
@@ -65,18 +69,21 @@ def assemble_features(table: DataFrame, targets: Sequence[str] = (C.BETA.name, C
         *C.ROW_KEYS, "_e.target", "_e.features", "_e.label")
 
 
-def with_sides(assembled: DataFrame) -> DataFrame:
-    """Each assembled row once per fold, with foldNumber and data_set for its target.
+def _is_test(fold: Column) -> Column:
+    """Whether a row is on the test side of a fold of its target.
 
     The score uses shuffle split k (test when h(seed, k, keys) < 0.2 * 2**32),
-    the count disjoint folds (test when h(seed, keys) mod 5 = k); both are
-    assigned in one pass over the rows.
+    the count disjoint folds (test when h(seed, keys) mod 5 = k).
     """
+    split_test = row_hash(C.SPLIT_SEED, C.ROW_KEYS, fold) < F.lit(C.TEST_FRACTION * HASH_RANGE)
+    fold_test = F.pmod(row_hash(C.SPLIT_SEED, C.ROW_KEYS), F.lit(C.N_FOLDS)) == fold
+    return F.when(F.col("target") == C.BETA.name, split_test).otherwise(fold_test)
+
+
+def with_sides(assembled: DataFrame) -> DataFrame:
+    """Each assembled row once per fold, with foldNumber and data_set for its target."""
     out = assembled.withColumn("foldNumber", F.explode(F.sequence(F.lit(0), F.lit(C.N_FOLDS - 1))))
-    split_test = row_hash(C.SPLIT_SEED, C.ROW_KEYS, F.col("foldNumber")) < F.lit(C.TEST_FRACTION * HASH_RANGE)
-    fold_test = F.pmod(row_hash(C.SPLIT_SEED, C.ROW_KEYS), F.lit(C.N_FOLDS)) == F.col("foldNumber")
-    is_test = F.when(F.col("target") == C.BETA.name, split_test).otherwise(fold_test)
-    side = F.when(is_test, F.lit(C.TEST_SIDE)).otherwise(F.lit(C.TRAIN_SIDE))
+    side = F.when(_is_test(F.col("foldNumber")), F.lit(C.TEST_SIDE)).otherwise(F.lit(C.TRAIN_SIDE))
     return out.withColumn("data_set", side)
 
 
@@ -143,14 +150,40 @@ class CvResult:
     models: dict = field(default_factory=dict)
 
 
-def _fit_tree_group(sided: DataFrame, region: int, target: str, fold: int, n_train: int,
-                    family: str, settings: TreeSettings):
-    rows = sided.where((F.col(C.REGION) == region) & (F.col("target") == target)
-                       & (F.col("foldNumber") == fold))
+def _fit_forest(sided: DataFrame, region: int, target: str, fold: int, n_train: int,
+                settings: TreeSettings):
+    rows = _fold_rows(sided, region, target, fold)
     train = with_vector(rows.where(F.col("data_set") == C.TRAIN_SIDE))
     train = train.coalesce(max(1, n_train // ROWS_PER_FIT_PARTITION))
-    model = tree_estimator(family, settings).fit(train)
-    return (region, target, fold, n_train, family), TreeFoldModel(model)
+    return (region, target, fold, "rf"), ForestFoldModel(forest_estimator(settings).fit(train))
+
+
+def _fold_rows(sided: DataFrame, region: int, target: str, fold: int) -> DataFrame:
+    return sided.where((F.col(C.REGION) == region) & (F.col("target") == target)
+                       & (F.col("foldNumber") == fold))
+
+
+def fit_forests(sided: DataFrame, settings: TreeSettings, max_parallel_fits: int) -> dict:
+    # One row per region, target and fold with a train side: a bounded work list.
+    groups = sorted(tuple(r) for r in sided.where(F.col("data_set") == C.TRAIN_SIDE)
+                    .groupBy(*GROUP).count().collect())
+    with ThreadPoolExecutor(max_workers=max_parallel_fits) as pool:
+        return dict(pool.map(lambda g: _fit_forest(sided, *g, settings), groups))
+
+
+def fit_boosted(assembled: DataFrame, families: Sequence[str], settings: TreeSettings) -> dict:
+    train = F.array(*[~_is_test(F.lit(fold)) for fold in range(C.N_FOLDS)])
+    rows = assembled.select(C.REGION, "target", "features", "label", train.alias("train"))
+    return boost(rows, [C.REGION, "target"], {f: BOOSTED[f] for f in families}, settings.rounds, settings.depth)
+
+
+def predict(sided: DataFrame, models: dict, family: str) -> DataFrame:
+    """``sided`` with the prediction of every row's own fold model of one family."""
+    own = {key[:3]: model for key, model in models.items() if key[3] == family}
+    if family in BOOSTED:
+        return score_groups(sided, GROUP, own)
+    parts = [model.transform(_fold_rows(sided, *key)) for key, model in own.items()]
+    return reduce(DataFrame.unionByName, parts, sided.limit(0).withColumn("prediction", F.lit(0.0)))
 
 
 def cross_validate(
@@ -162,7 +195,7 @@ def cross_validate(
     """Fit and score every family on every region, target and fold of ``assembled``.
 
     ``assembled`` should be materialised (see :func:`cellcast.session.cut_lineage`),
-    as each tree fit reads it.
+    as each fit reads it.
     """
     sided = with_sides(assembled)
     score_parts: list[DataFrame] = []
@@ -173,36 +206,17 @@ def cross_validate(
         for r in coefs.collect():  # one row per region, target and fold
             models[(r[C.REGION], r["target"], r["foldNumber"], "lm")] = LinearFoldModel(
                 r["intercept"], r["coefficients"])
-    tree_families = [f for f in families if f != "lm"]
-    if tree_families:
-        # One row per region, target and fold with a train side: a bounded work list.
-        groups = [tuple(r) for r in sided.where(F.col("data_set") == C.TRAIN_SIDE)
-                  .groupBy(*GROUP).count().collect()]
-        jobs = [(g, fam) for g in sorted(groups) for fam in tree_families]
-        with ThreadPoolExecutor(max_workers=max_parallel_fits) as pool:
-            futures = [pool.submit(_fit_tree_group, sided, *g, fam, settings) for g, fam in jobs]
-            for fut in futures:
-                (region, target, fold, _, fam), model = fut.result()
-                models[(region, target, fold, fam)] = model
-        preds = []
-        for (region, target, fold, fam), model in models.items():
-            if fam == "lm":
-                continue
-            rows = sided.where((F.col(C.REGION) == region) & (F.col("target") == target)
-                               & (F.col("foldNumber") == fold))
-            preds.append(model.transform(rows).withColumn("model", F.lit(fam)))
-        if preds:
-            allp = preds[0]
-            for p in preds[1:]:
-                allp = allp.unionByName(p)
-            for fam in tree_families:
-                score_parts.append(r2_scores(allp.where(F.col("model") == fam), [*GROUP, "data_set"],
-                                             "label", {fam: F.col("prediction")}))
-    scores = score_parts[0]
-    for p in score_parts[1:]:
-        scores = scores.unionByName(p)
-    scores = scores.select(C.REGION, "target", "model", F.col("foldNumber").cast("int"),
-                           "data_set", "r2_score")
+    if "rf" in families:
+        models |= fit_forests(sided, settings, max_parallel_fits)
+    boosted = [f for f in families if f in BOOSTED]
+    if boosted:
+        models |= fit_boosted(assembled, boosted, settings)
+    for family in families:
+        if family != "lm":
+            score_parts.append(r2_scores(predict(sided, models, family), [*GROUP, "data_set"],
+                                         "label", {family: F.col("prediction")}))
+    scores = reduce(DataFrame.unionByName, score_parts).select(
+        C.REGION, "target", "model", F.col("foldNumber").cast("int"), "data_set", "r2_score")
     return CvResult(scores, models)
 
 

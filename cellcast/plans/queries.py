@@ -9,6 +9,7 @@ session's output root, ``cellcast.output.root``.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -359,33 +360,34 @@ def _snapshot(spark: SparkSession, root: str) -> tuple:
     return (spark.sparkContext.applicationId, path, summary.getLength(), stamp)
 
 
-def _assembled_target(spark: SparkSession, root: str, target: str) -> DataFrame:
-    key = (*_snapshot(spark, root), target)
+def _assembled(spark: SparkSession, root: str, targets) -> DataFrame:
+    key = _snapshot(spark, root)
     if key not in _ASSEMBLED_MEMO:
-        obs = _obs(spark, root)
-        _ASSEMBLED_MEMO[key] = cut_lineage(cv.assemble_features(tt.training_table(obs), [target]))
-    return _ASSEMBLED_MEMO[key]
-
-
-def _family_fits(spark: SparkSession, root: str, target: str, family: str) -> tuple[DataFrame, dict]:
-    """Unrounded fold scores and fold models of one family for one target, all regions."""
-    key = (*_snapshot(spark, root), target, family)
-    if key not in _FIT_MEMO:
-        result = cv.cross_validate(_assembled_target(spark, root, target), [family])
-        # One row per region, fold and side: a bounded table.
-        _FIT_MEMO[key] = (result.scores.collect(), result.models)
-    rows, models = _FIT_MEMO[key]
-    return spark.createDataFrame(rows, _SCORE_SCHEMA), models
+        _ASSEMBLED_MEMO[key] = cut_lineage(cv.assemble_features(tt.training_table(_obs(spark, root))))
+    return _ASSEMBLED_MEMO[key].where(F.col("target").isin(list(targets)))
 
 
 def _fits(spark: SparkSession, root: str, targets, families) -> cv.CvResult:
-    scores, models = None, {}
-    for target in targets:
-        for family in families:
-            part, fitted = _family_fits(spark, root, target, family)
-            scores = part if scores is None else scores.unionByName(part)
-            models.update(fitted)
-    return cv.CvResult(scores, models)
+    """Unrounded fold scores and fold models of the families for the targets, all regions."""
+    snapshot = _snapshot(spark, root)
+    wanted = [(t, f) for t in targets for f in families]
+    missing = [pair for pair in wanted if (*snapshot, *pair) not in _FIT_MEMO]
+    if missing:
+        new_targets, new_families = (list(dict.fromkeys(part)) for part in zip(*missing))
+        result = cv.cross_validate(_assembled(spark, root, new_targets), new_families)
+        # One row per region, target, family, fold and side: a bounded table.
+        scores = result.scores.collect()
+        for target in new_targets:
+            for family in new_families:
+                _FIT_MEMO[(*snapshot, target, family)] = (
+                    [r for r in scores if (r["target"], r["model"]) == (target, family)],
+                    {k: m for k, m in result.models.items() if (k[1], k[3]) == (target, family)})
+    rows, models = [], {}
+    for pair in wanted:
+        scores, fitted = _FIT_MEMO[(*snapshot, *pair)]
+        rows += scores
+        models |= fitted
+    return cv.CvResult(spark.createDataFrame(rows, _SCORE_SCHEMA), models)
 
 
 def _family_scores(spark: SparkSession, root: str, family: str) -> DataFrame:
@@ -443,17 +445,13 @@ def four_family_contest_alpha(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_folds(spark: SparkSession, root: str) -> DataFrame:
     """Predictions of every fold model of the eligible family, on both sides of each fold."""
-    parts = []
-    for target, fams in cv.DEFAULT_ELIGIBLE.items():
-        sided = cv.with_sides(_assembled_target(spark, root, target))
-        result = _fits(spark, root, [target], fams)
-        for (region, tgt, fold, fam), model in result.models.items():
-            rows = sided.where((F.col(C.REGION) == region) & (F.col("target") == tgt)
-                               & (F.col("foldNumber") == fold))
-            parts.append(model.transform(rows))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    # Both eligible families are fitted on both targets, so that they share their passes.
+    families = sorted({f for fams in cv.DEFAULT_ELIGIBLE.values() for f in fams})
+    models = _fits(spark, root, list(cv.DEFAULT_ELIGIBLE), families).models
+    sided = cv.with_sides(_assembled(spark, root, list(cv.DEFAULT_ELIGIBLE)))
+    out = reduce(DataFrame.unionByName, [
+        cv.predict(sided, {k: m for k, m in models.items() if k[1] == target}, family)
+        for target, eligible in cv.DEFAULT_ELIGIBLE.items() for family in eligible])
     return out.select(*C.ROW_KEYS, "target", F.col("foldNumber").cast("int"), "data_set",
                       "label", "prediction")
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellcast.operators import linear
-from cellcast.operators.models import LinearFoldModel, TreeFoldModel, TreeSettings, tree_estimator, with_vector
+from cellcast.operators.models import ForestFoldModel, LinearFoldModel, TreeSettings, forest_estimator, with_vector
 
 
 def _data(spark, n=200, seed=3):
@@ -52,7 +52,7 @@ def test_trees_beat_linear_on_a_step(spark, tmp_path):
     # A made-up step function that no straight line fits.
     rows = [(0, [float(i)], 10.0 if i >= 50 else 0.0) for i in range(100)]
     df = spark.createDataFrame(rows, "g int, features array<double>, label double")
-    model = TreeFoldModel(tree_estimator("rf", TreeSettings(rounds=10)).fit(with_vector(df)))
+    model = ForestFoldModel(forest_estimator(TreeSettings(rounds=10)).fit(with_vector(df)))
     pred = np.array([r["prediction"] for r in model.transform(df).orderBy(F.col("features")[0]).collect()])
     y = np.array([r[2] for r in rows])
     tree_sse = float(((y - pred) ** 2).sum())
@@ -61,6 +61,6 @@ def test_trees_beat_linear_on_a_step(spark, tmp_path):
     linear_sse = float(((y - design @ beta) ** 2).sum())
     assert tree_sse < linear_sse
     model.save(spark, str(tmp_path / "rf"))
-    again = TreeFoldModel.load(spark, str(tmp_path / "rf"), "rf")
+    again = ForestFoldModel.load(spark, str(tmp_path / "rf"))
     pred2 = np.array([r["prediction"] for r in again.transform(df).orderBy(F.col("features")[0]).collect()])
     assert np.array_equal(pred, pred2)
