@@ -120,7 +120,9 @@ def score_groups(rows: DataFrame, keys: Sequence[str], models: dict[tuple, Boost
     def score(key: pd.DataFrame, features: pd.Series) -> pd.Series:
         out = np.full(len(features), np.nan)
         for values, part in key.reset_index(drop=True).groupby(list(key.columns)):
-            out[part.index] = shared.value[values].predict(np.stack(features.iloc[part.index]))
+            # A later filter on the prediction may run before the join below.
+            if values in shared.value:
+                out[part.index] = shared.value[values].predict(np.stack(features.iloc[part.index]))
         return pd.Series(out)
 
     known = rows.sparkSession.createDataFrame(list(models), rows.select(*keys).schema)
