@@ -317,17 +317,12 @@ def sink_log_csv(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DAT
 
 # Models ----------------------------------------------------------------------
 
-def _assembled(spark: SparkSession, root: str) -> DataFrame:
-    return cut_lineage(assemble_features(spark, root))
-
-
 def fit_linear(spark: SparkSession, root: str) -> DataFrame:
-    return cv.fit_linear(_assembled(spark, root))
+    return cv.fit_linear(_assembled(spark, root, [C.BETA.name, C.ALPHA.name]))
 
 
 def _cv_linear(spark: SparkSession, root: str, target: str) -> DataFrame:
-    assembled = _assembled(spark, root).where(F.col("target") == target)
-    scores, _ = cv.linear_cv(cv.with_sides(assembled))
+    scores, _ = cv.linear_cv(cv.with_sides(_assembled(spark, root, [target])))
     return scores.where(F.col("target") == target).select(
         C.REGION, F.col("foldNumber").cast("int"), "data_set", "r2_score")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from cellcast import columns as C
 from cellcast.operators.linear import fit_groups
 from cellcast.plans import cross_validate as cv
+from cellcast.plans import queries
 from cellcast.plans.training_table import training_table
 from cellcast.session import cut_lineage
 from cellcast.sources.observations import observations, read_observations
@@ -50,3 +51,13 @@ def test_a_constant_feature_gets_no_weight(spark):
     fit = fit_groups(df, ["g"], [F.col("a"), F.col("b")], F.col("y")).first()
     assert fit.coefficients == pytest.approx([3.0, 0.0], abs=1e-9)
     assert fit.intercept == pytest.approx(2.0, abs=1e-6)
+
+
+def test_linear_jobs_cover_every_region_and_target(spark, smallest):
+    rows = queries.assemble_features(spark, smallest).select(C.REGION, "target").distinct().collect()
+    groups = {(r[C.REGION], r["target"]) for r in rows}
+    fits = queries.fit_linear(spark, smallest).collect()
+    assert sorted((r[C.REGION], r["target"]) for r in fits) == sorted(groups)
+    for job, target in ((queries.cv_linear_beta, C.BETA.name), (queries.cv_linear_alpha, C.ALPHA.name)):
+        scored = {(r[C.REGION], r["foldNumber"]) for r in job(spark, smallest).where(F.col("data_set") == C.TRAIN_SIDE).collect()}
+        assert scored == {(region, fold) for region, t in groups if t == target for fold in range(C.N_FOLDS)}
