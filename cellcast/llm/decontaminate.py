@@ -1,10 +1,11 @@
 """Benchmark passages in documents, found by latent semantic retrieval.
 
 Benchmark texts are cut into passages and weighted by TF-IDF, with word
-frequencies counted over all documents. A randomised singular value
-decomposition, whose products partitions add up for themselves, gives a small
-latent space. Every window of every document is placed in it, and windows that
-point in a passage's direction are compared with it word by word: a match is a
+frequencies counted over all documents. A singular value decomposition gives
+each group of passages a small latent space, with room for the directions of
+them all however many groups there are. Windows of every document are placed in
+it, and those that point in a passage's direction, or stand where all of its
+words do, are compared with it word by word: a match is a
 longest common subsequence that covers most of the passage, or a looser one
 that also holds the item's answer. Reordered, padded and partly reworded
 passages are found as well as exact ones.
@@ -13,6 +14,7 @@ passages are found as well as exact ones.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,8 @@ from cellcast.llm.words import PUNCTUATION, Vocabulary, hash_words, slices
 
 PASSAGE = 64
 WINDOW, STEP = 64, 16
-RANK = 192
-# Passages whose words are counted side by side: bounds the table of counts.
-PASSAGES_AT_ONCE = 512
+# Passages that share a latent space and whose words are counted side by side: bounds both tables.
+GROUP = 192
 # Benchmark rows handled at once: bounds what is sent to every task. More rows take more passes.
 BLOCK_ITEMS = 20_000
 # Words in a larger share of the documents than this say nothing about a passage, unless it has few others.
@@ -62,24 +63,49 @@ def _frequencies(known: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return run
 
 
-def latent_space(rows: DataFrame, size: int, rank: int, rounds: int = 2, seed: int = 5) -> np.ndarray:
-    """The leading right singular vectors of a sparse matrix: ``size`` x ``rank``.
+def latent_space(passages: np.ndarray) -> np.ndarray:
+    """The left singular vectors of weighted passages (a row each), divided by their singular values.
 
-    ``rows`` holds a row of the matrix each, as (word array<int>, weight
-    array<double>). Every round multiplies the whole matrix and its transpose
-    with a block of directions; partitions return their part of the product.
+    The passages' products with a text, times this, are the text's place in
+    the space that they span.
     """
-    basis = np.linalg.qr(np.random.default_rng(seed).normal(size=(size, min(rank, size))))[0]
-    for _ in range(rounds + 1):
-        def product(batches: Iterator[pa.RecordBatch], q: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(q)
-            for batch in batches:
-                for word, weight in zip(batch.column("word").to_pylist(), batch.column("weight").to_pylist(), strict=True):
-                    total[word] += np.outer(weight, np.asarray(weight) @ q[word])
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
-        basis = np.linalg.qr(sum(np.frombuffer(r.part).reshape(basis.shape)
-                                 for r in rows.mapInArrow(product, "part binary").toLocalIterator()))[0]
-    return basis
+    squares, vectors = np.linalg.eigh(passages @ passages.T)
+    kept = squares > squares[-1] * 1e-9
+    return vectors[:, kept] / np.sqrt(squares[kept])
+
+
+@dataclass
+class Group:
+    """Passages ``first`` and following: their words, each word's passages and weights in them, and their latent space."""
+
+    first: int
+    words: np.ndarray
+    word: np.ndarray
+    owner: np.ndarray
+    weight: np.ndarray
+    axes: np.ndarray
+    targets: np.ndarray
+    needed: np.ndarray
+    whole: np.ndarray
+
+    def table(self) -> np.ndarray:
+        """Weights of all words (columns) in all passages (rows)."""
+        out = np.zeros((len(self.needed), len(self.words)), np.float32)
+        out[self.owner, self.word] = self.weight
+        return out
+
+
+def _group(first: int, matrix: list[tuple[np.ndarray, np.ndarray]], needed: list[int]) -> Group:
+    words, word = np.unique(np.concatenate([c for c, _ in matrix]), return_inverse=True)
+    whole = np.array([len(c) for c, _ in matrix])
+    owner, weight = np.repeat(np.arange(len(matrix)), whole), np.concatenate([w for _, w in matrix])
+    order = np.argsort(word, kind="stable")
+    group = Group(first, words, word[order], owner[order], weight[order], np.zeros(0), np.zeros(0), np.array(needed), whole)
+    table = group.table().astype(float)
+    group.axes = latent_space(table)
+    places = table @ table.T @ group.axes
+    group.targets = (places / np.maximum(np.linalg.norm(places, axis=1), 1e-9)[:, None]).astype(np.float32)
+    return group
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -95,16 +121,12 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def _search(known: Vocabulary, space: np.ndarray, targets: np.ndarray, matrix: list[tuple[list[int], list[float]]],
-            needed: np.ndarray, items: list, passages: list[np.ndarray], answers: list[np.ndarray],
-            cosine: float, covered: float, answered: float,
+def _search(known: Vocabulary, idf: np.ndarray, groups: list[Group], items: list, passages: list[np.ndarray],
+            answers: list[np.ndarray], cosine: float, covered: float, answered: float,
             ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    # The passages that hold each word, one after the other.
-    owner = np.repeat(np.arange(len(matrix)), [len(c) for c, _ in matrix])
-    word = np.concatenate([c for c, _ in matrix]).astype(int)
-    order = np.argsort(word, kind="stable")
-    owner, first_owner = owner[order], np.searchsorted(word[order], np.arange(len(space) + 1))
-    told_words = np.diff(first_owner) > 0
+    told_words = np.zeros(len(idf), bool)
+    for group in groups:
+        told_words[group.words] = True
     before, after = PASSAGE // STEP, (WINDOW + PASSAGE) // STEP - 1
     reach = before + after
 
@@ -119,25 +141,32 @@ def _search(known: Vocabulary, space: np.ndarray, targets: np.ndarray, matrix: l
             base = np.concatenate([[0], np.cumsum(steps)])
             place = base[words.row[at]] + (at - words.first[words.row[at]]) // STEP
             found: dict[tuple[int, int], float] = {}
-            # Words of each passage in each step; text around a window that lacks too many can't match the passage.
-            times = np.diff(first_owner)[code]
-            which = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(first_owner[code], times)
-            step, passage_of = np.repeat(place, times), owner[which]
-            for lo in range(0, len(targets), PASSAGES_AT_ONCE):
-                some = min(PASSAGES_AT_ONCE, len(targets) - lo)
-                own = (passage_of >= lo) & (passage_of < lo + some)
-                shared = np.bincount((step[own] + reach + 1) * some + passage_of[own] - lo, minlength=(base[-1] + 3 * reach + 1) * some)
+            for group in groups:
+                some, column = len(group.needed), np.full(len(idf), -1)
+                column[group.words] = np.arange(len(group.words))
+                own = np.flatnonzero(column[code] >= 0)
+                word, step = column[code[own]], place[own]
+                # Words of each passage in each step; text around a window that lacks too many can't match the passage.
+                first_owner = np.searchsorted(group.word, np.arange(len(group.words) + 1))
+                times = np.diff(first_owner)[word]
+                which = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(first_owner[word], times)
+                shared = np.bincount((np.repeat(step, times) + reach + 1) * some + group.owner[which],
+                                     minlength=(base[-1] + 3 * reach + 1) * some)
                 upto = np.cumsum(shared.reshape(-1, some), axis=0, dtype=np.int32)
                 # The region of window w is the steps from w - before to w + after.
                 held = upto[reach + after + 1:reach + after + 1 + base[-1]] - upto[reach - before:reach - before + base[-1]]
-                near = np.argwhere(held >= needed[lo:lo + some])
+                near = np.argwhere(held >= group.needed)
+                if not len(near):
+                    continue
+                space = group.table().T @ group.axes.astype(np.float32) * idf[group.words].astype(np.float32)[:, None]
                 windows, back = np.unique(near[:, 0], return_inverse=True)
-                first, last = np.searchsorted(place, windows), np.searchsorted(place, windows + WINDOW // STEP)
-                vectors = np.array([space[code[i:j]].sum(0) for i, j in zip(first, last, strict=True)]).reshape(-1, space.shape[1])
+                first, last = np.searchsorted(step, windows), np.searchsorted(step, windows + WINDOW // STEP)
+                vectors = np.array([space[word[i:j]].sum(0) for i, j in zip(first, last, strict=True)])
                 vectors /= np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
-                close = (vectors[back] * targets[lo + near[:, 1]]).sum(1) >= cosine
+                close = (vectors[back] * group.targets[near[:, 1]]).sum(1) >= cosine
+                close |= held[near[:, 0], near[:, 1]] >= group.whole[near[:, 1]]
                 for w, p in near[close].tolist():
-                    p += lo
+                    p += group.first
                     r = int(np.searchsorted(base, w, side="right")) - 1
                     if found.get((r, p)) == 1:
                         continue
@@ -192,16 +221,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, id_column: str =
             spare = int((1 - (min(answered, covered) if len(said) else covered)) * len(words))
             # The rarest words, and always enough that some must stand in any match.
             use = np.argsort(-idf[code], kind="stable")[:max(int(telling[code].sum()), spare + LEAST_SHARED)]
-            matrix.append((code[use].tolist(), (idf[code[use]] * count[use]).tolist()))
+            matrix.append((code[use], idf[code[use]] * count[use]))
             needed.append(max(1, len(use) - spare))
-        used = np.zeros(len(idf), bool)
-        used[np.concatenate([c for c, _ in matrix]).astype(int)] = True
-        basis = latent_space(spark.createDataFrame(matrix, "word array<int>, weight array<double>").repartition(4),
-                             len(idf), RANK)
-        space = (basis * (idf * used)[:, None]).astype(np.float32)
-        targets = np.stack([np.asarray(w) @ basis[c] for c, w in matrix])
-        targets = (targets / np.maximum(np.linalg.norm(targets, axis=1), 1e-9)[:, None]).astype(np.float32)
-        hits = rows.mapInArrow(_search(known, space, targets, matrix, np.array(needed), [part[i].item for i in owner], passages, answers,
+        groups = [_group(at, matrix[at:at + GROUP], needed[at:at + GROUP]) for at in range(0, len(matrix), GROUP)]
+        hits = rows.mapInArrow(_search(known, idf, groups, [part[i].item for i in owner], passages, answers,
                                        cosine, covered, answered), "id long, item long, covered double")
         found = hits if found is None else found.union(hits)
     if found is None:

@@ -30,6 +30,16 @@ def test_benchmark_passages_exact_and_reworded(spark):
     assert benchmark_matches(docs.where("doc_id < 0"), benchmark).count() == 0
 
 
+def test_copies_of_a_large_benchmark_are_found(spark):
+    draw = np.random.default_rng(3)
+    text = lambda n: [f"w{k}" for k in (6000 * draw.random(n) ** 2).astype(int)]
+    items = [text(n) for n in draw.integers(8, 60, 4000)]
+    rows = [(i, " ".join(text(70) + items[i] + text(70)), "x", 1) for i in range(0, 4000, 10)]
+    benchmark = spark.createDataFrame([(i, " ".join(q)) for i, q in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmark_matches(spark.createDataFrame(rows, DOCS), benchmark).collect()}
+    assert {(i, i) for i in range(0, 4000, 10)} - got == set()
+
+
 def test_common_subsequence():
     a, b = np.array([1, 2, 3, 4, 5], np.uint64), np.array([9, 2, 1, 3, 5, 5], np.uint64)
     assert common_subsequence(a, b) == 3
