@@ -10,9 +10,10 @@ aligned, which leaves no match out.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +88,38 @@ def _overlaps(codes: np.ndarray, last: np.ndarray, starts: np.ndarray, times: np
     return np.array(out, np.int64)
 
 
+def _best_first(text: np.ndarray, template: list[int], need: int, starts: list[int], ends: list[int],
+                shared: list[int]) -> list[tuple[int, int, int]]:
+    """(aligned words, start, end) of every match that overlaps no better one.
+
+    Stretch i is text[starts[i]:ends[i]] and can't align more than ``shared[i]``
+    words. A stretch that runs into a match found before it ends there.
+    """
+    found: list[tuple[int, int, int]] = []
+    # Most words first; of equal ones those already aligned, then the latest.
+    queue = [(-most, 1, -start, end, None) for start, end, most in zip(starts, ends, shared, strict=True)]
+    heapify(queue)
+    while queue:
+        most, _, start, end, match = heappop(queue)
+        most, start = -most, -start
+        after = bisect_right(found, start, key=lambda m: m[1])
+        if after and found[after - 1][2] > start:
+            continue
+        stop = min(end, found[after][1]) if after < len(found) else end
+        if match and match[2] <= stop:
+            found.insert(after, match)
+        elif min(most, stop - start) < need:
+            continue
+        elif stop - start < most:
+            heappush(queue, (start - stop, 1, -start, stop, None))
+        else:
+            pairs = align(text[start:stop].tolist(), template)
+            if len(pairs) >= need:
+                match = len(pairs), start + pairs[0][0], start + pairs[-1][0] + 1
+                heappush(queue, (-len(pairs), 0, -start, stop, match))
+    return found
+
+
 def _scan(templates: Sequence[tuple[str, str]], covered: float, loose: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     words = hash_words(pa.array([t for _, t in templates], pa.string()), True, PUNCTUATION)
     bodies = [words.hash[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
@@ -106,23 +139,11 @@ def _scan(templates: Sequence[tuple[str, str]], covered: float, loose: float) ->
                 full = np.flatnonzero(last - np.arange(len(mine)) >= need)
                 shared = _overlaps(code[own[code]], last, full, times)
                 full, shared = full[shared >= need], shared[shared >= need]
-                done = 0
-                while done < len(full):
-                    # Of the stretches that start within one width, the one with most in common and latest start comes first.
-                    near = slice(done, int(np.searchsorted(mine[full], mine[full[done]] + width)))
-                    best: tuple[int, int, int] | None = None
-                    for held, start in sorted(zip(shared[near].tolist(), mine[full[near]].tolist(), strict=True), reverse=True):
-                        if best and best[0] >= held:
-                            break
-                        row_end = int(text.first[text.row[start] + 1])
-                        pairs = align(text.hash[start:min(start + width, row_end)].tolist(), body.tolist())
-                        if len(pairs) >= need and (best is None or len(pairs) > best[0]):
-                            best = len(pairs), start + pairs[0][0], start + pairs[-1][0] + 1
-                    if best:
-                        row = int(text.row[best[1]])
-                        first = int(text.first[row])
-                        out.append((row, name, best[0] / len(body), best[1] - first, best[2] - first))
-                    done = max(near.stop, int(np.searchsorted(mine[full], best[2]))) if best else near.stop
+                ends = np.minimum(mine[full] + width, text.first[text.row[mine[full]] + 1])
+                for pairs, begin, end in _best_first(text.hash, body.tolist(), need, mine[full].tolist(), ends.tolist(), shared.tolist()):
+                    row = int(text.row[begin])
+                    first = int(text.first[row])
+                    out.append((row, name, pairs / len(body), begin - first, end - first))
             rows = pa.array([x[0] for x in out], pa.int64())
             yield pa.RecordBatch.from_arrays([
                 batch.column("id").take(rows), pa.array([x[1] for x in out], pa.string()), pa.array([x[2] for x in out], pa.float64()),

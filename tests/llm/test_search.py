@@ -62,6 +62,15 @@ def test_licence_texts(spark):
     assert licence_matches(docs.where("doc_id < 0"), TEMPLATES).count() == 0
 
 
+def test_neighbouring_licence_texts_are_all_found(spark):
+    size = len(MIT.replace("/", " ").split())
+    rows = [(i, MIT, "x", 1) for i in range(6)] + [(6, f"{MIT} {MIT}\n{MIT}", "x", 1), (7, f"{MIT[:600]} {MIT}", "x", 1)]
+    got = licence_matches(spark.createDataFrame(rows, DOCS).coalesce(1), [("MIT", MIT)]).collect()
+    assert sorted((r.doc_id, r.start_word) for r in got if r.doc_id < 7) == [(i, 0) for i in range(6)] + [(6, 0), (6, size), (6, 2 * size)]
+    assert all(r.coverage == 1 and r.end_word - r.start_word == size for r in got if r.doc_id < 7)
+    assert max(r.coverage for r in got if r.doc_id == 7) == 1
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(8)
     vectors = draw.normal(size=(300, 8))
