@@ -76,20 +76,26 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], *, redir
     target) connect them over any number of steps. Null addresses and those
     without :// have an empty host and no aliases.
     """
-    host, path = F.col("host"), F.col("path")
-    judged = pages.select(F.col(id_column), url_host(F.col(url_column)).alias("host"), url_path(F.col(url_column)).alias("path"),
-                          url_node(F.col(url_column)).alias("node"))
-    rule = F.lit(None).cast("struct<rule:string,verdict:string>")
-    for verdict, site, start in sorted(rules, key=lambda r: len(r[1] + r[2])):
-        fits = ((host == site) | host.endswith("." + site)) & path.startswith(start)
-        rule = F.when(fits, F.struct(F.lit(site + start).alias("rule"), F.lit(verdict).alias("verdict"))).otherwise(rule)
-    judged = stored(judged.withColumn("own", rule).select(id_column, "host", "path", "node", "own.rule", "own.verdict"))
-
+    def judge(addresses: DataFrame, url: str, *kept: str) -> DataFrame:
+        host, path = F.col("host"), F.col("path")
+        rule = F.lit(None).cast("struct<rule:string,verdict:string>")
+        for verdict, site, start in sorted(rules, key=lambda r: len(r[1] + r[2])):
+            fits = ((host == site) | host.endswith("." + site)) & path.startswith(start)
+            rule = F.when(fits, F.struct(F.lit(site + start).alias("rule"), F.lit(verdict).alias("verdict"))).otherwise(rule)
+        return (addresses.select(*kept, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"),
+                                 url_node(F.col(url)).alias("node"))
+                .withColumn("own", rule).select(*kept, "host", "path", "node", "own.rule", "own.verdict"))
+
+    judged = stored(judge(pages, url_column, id_column))
     links = alias_links(pages, url_column=url_column, html_column=html_column)
     if redirects is not None:
         links = links.union(redirects.select("url", "target"))
+    links = stored(links)
+    # Many addresses that links name are no pages of the table, and rules hold for them too.
+    named = judge(links.select(F.explode(F.array("url", "target")).alias("address")), "address")
     groups = connected_components(links.select(url_node(F.col("url")).alias("a"), url_node(F.col("target")).alias("b")))
-    blocked = judged.where("verdict = 'block' and node is not null").select("node").distinct()
+    blocked = (judged.select("node", "verdict").union(named.select("node", "verdict"))
+               .where("verdict = 'block' and node is not null").select("node").distinct())
     reached = (blocked.join(groups, "node").select("component").distinct()
                .join(groups, "component").select("node").union(blocked).distinct().withColumn("reached", F.lit(True)))
     return (judged.join(reached, "node", "left")

@@ -35,6 +35,15 @@ def test_blocks_reach_aliases(spark):
     assert judge_urls(pages.where("page_id < 0"), RULES).count() == 0
 
 
+def test_blocks_of_addresses_that_are_no_pages(spark):
+    canonical = '<link rel="canonical" href="{}">'.format
+    pages = spark.createDataFrame([(1, "http://copy.io/a", canonical("http://bad.org/a"), 0, ""), (2, "http://copy.io/b", canonical("http://ok.bad.org/b"), 0, ""),
+                                   (3, "http://copy.io/c", "", 0, "")], SCHEMA)
+    redirects = spark.createDataFrame([("http://x.net/x/1", "http://copy.io/c")], "url string, target string")
+    got = {r.page_id: (r.rule, r.verdict) for r in judge_urls(pages, RULES, redirects=redirects).collect()}
+    assert got == {1: (None, "block"), 2: (None, "allow"), 3: (None, "block")}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 150)] + [(7, 7), (None, 3)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
