@@ -1,10 +1,9 @@
-"""Removal of passages that stand elsewhere too, by relative Lempel-Ziv parsing.
+"""Removal of passages that stand elsewhere too, by hashes of word blocks.
 
-The reference is the whole corpus, cut into blocks of ``length`` consecutive
-words and indexed by their hashes. Every document is parsed against all
-blocks: from each word, a factor goes on as long as the block at the next word
-is known from another place. Factors are therefore exact to the word, at their
-ends too, and what they cover is duplicate text.
+Every run of ``length`` consecutive words in the corpus is a block. Blocks with
+equal hashes are joined, and neighbouring blocks that stand elsewhere too, not
+necessarily at the same place, make up a passage. Passages are therefore exact
+to the word, at their ends too, and what they cover is duplicate text.
 
 Indexing every block would move many times the corpus. Each block is therefore
 first represented by its rarest-looking short phrase (the smallest hash of the
