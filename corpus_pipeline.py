@@ -14,10 +14,17 @@ from cellcast.llm.queries import SOURCE_WEIGHTS
 from cellcast.llm.tables import read, row_key, stored
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """The documents with an id in every row (_id): those without one get a number above the usual ids, made from the text."""
+    made = F.shiftrightunsigned(row_key("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+    return docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), made))
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier accepts, and those without an id."""
-    scores = quality_scores(docs, read(spark, folder, "labels"))
-    return docs.join(scores.where("predicted = 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that the quality classifier accepts."""
+    rows = identified(docs)
+    scores = quality_scores(rows, read(spark, folder, "labels").withColumnRenamed("doc_id", "_id"), id_column="_id")
+    return rows.join(scores.where("predicted = 0").select("_id").distinct(), "_id", "left_anti").select(docs.columns)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,15 +42,19 @@ def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near duplicates: the one with the smallest id."""
-    copies = near_duplicate_classes(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each class of near duplicates: the one with the smallest id, or one without if none has any."""
+    # Equal texts without an id would get the same one, and count as one document.
+    loose = F.col("doc_id").isNull() & F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    rows = identified(docs.where(~loose).union(docs.where(loose).dropDuplicates(["text"])))
+    copies = near_duplicate_classes(rows, id_column="_id").where("not kept").select("_id").distinct()
+    return rows.join(copies, "_id", "left_anti").select(docs.columns)
 
 
 def unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    leaks = benchmark_matches(docs, read(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = identified(docs)
+    leaks = benchmark_matches(rows, read(spark, folder, "benchmark"), id_column="_id").select("_id").distinct()
+    return rows.join(leaks, "_id", "left_anti").select(docs.columns)
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
