@@ -16,6 +16,10 @@ copyright notice, this list of conditions and the following disclaimer. 2. Redis
 reproduce the above copyright notice, this list of conditions and the following disclaimer in the
 documentation and/or other materials provided with the distribution."""
 
+# The third clause tells it from BSD-2-Clause, whose text it holds.
+BSD_3 = BSD_2 + """ 3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission."""
+
 APACHE_2 = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at"""
 
@@ -23,16 +27,30 @@ GPL_3 = """This program is free software: you can redistribute it and/or modify
 General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
 your option) any later version."""
 
+MPL_2 = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+was not distributed with this file, You can obtain one at"""
+
+UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for
+any purpose, commercial or non-commercial, and by any means."""
+
+CC0 = """To the extent possible under law, the person who associated CC0 with this work has waived all copyright and
+related or neighboring rights to this work."""
+
 # (licence, text); several texts may stand for one licence.
 TEMPLATES = [
     ("MIT", MIT),
     ("MIT", "Released under the MIT license."),
     ("ISC", ISC),
     ("BSD-2-Clause", BSD_2),
+    ("BSD-3-Clause", BSD_3),
     ("Apache-2.0", APACHE_2),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0", GPL_3),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("MPL-2.0", MPL_2),
+    ("Unlicense", UNLICENSE),
+    ("CC0-1.0", CC0),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("all-rights-reserved", "All rights reserved."),
 ]

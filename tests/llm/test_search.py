@@ -71,6 +71,15 @@ def test_neighbouring_licence_texts_are_all_found(spark):
     assert max(r.coverage for r in got if r.doc_id == 7) == 1
 
 
+def test_every_long_licence_text_is_told_apart(spark):
+    texts = [(name, text) for name, text in TEMPLATES if len(text) > 100]
+    docs = spark.createDataFrame([(i, text, "x", 1) for i, (_, text) in enumerate(texts)], DOCS)
+    got = {(r.doc_id, r.licence) for r in licence_matches(docs, texts).collect()}
+    names = [name for name, _ in texts]
+    assert {"BSD-3-Clause", "MPL-2.0", "Unlicense", "CC0-1.0"} <= set(names)
+    assert got == {*enumerate(names), (names.index("BSD-3-Clause"), "BSD-2-Clause")}
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(8)
     vectors = draw.normal(size=(300, 8))
