@@ -12,7 +12,10 @@ from cellcast.llm.licences import TEMPLATES
 from cellcast.llm.line_dedup import drop_common_lines
 from cellcast.llm.mixing import mix_sources
 from cellcast.llm.near_duplicates import near_duplicate_classes
+from cellcast.llm.periodic_runs import collapse_runs
 from cellcast.llm.quality import quality_scores
+from cellcast.llm.resampling import resample
+from cellcast.llm.secret_scan import find_secrets
 from cellcast.llm.substring_dedup import drop_repeated_passages
 from cellcast.llm.tables import read
 from cellcast.llm.url_filter import judge_urls
@@ -80,3 +83,39 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_derivatives(spark: SparkSession, folder: str) -> DataFrame:
     """A metadata and a plain-text record for every page."""
     return derived_records(read(spark, folder, "pages"))
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank if it is among the five percent drawn."""
+    drawn = resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: counts of the three general kinds, their hash, and all spans."""
+    def of(*kinds: str) -> F.Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    def listed(spans: F.Column | str) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = find_secrets(read(spark, folder, "documents"))
+    return found.select(
+        "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(of("assign", "access", "hex")).cast("binary"), 256).alias("base_sha256"), listed("secrets").alias("spans"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs: their number and hash, the one of most periods, and the hash of what stays."""
+    def longer(best: F.Column, run: F.Column) -> F.Column:
+        more = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(best.isNull() | more, run).otherwise(best)
+
+    runs = collapse_runs(docs)
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    top = F.reduce("runs", F.lit(None).cast("struct<start:long,length:long,period:long>"), longer)
+    return runs.withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(line, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
