@@ -175,6 +175,38 @@ def lookup_train_rows(
     return out
 
 
+def district_sums(enriched_history: DataFrame, *extra_keys: str) -> DataFrame:
+    """Sums and weights of the enriched features per region and district, to be added up over parts of the cells."""
+    aggs = []
+    for f in C.ENRICHED_FEATURES:
+        aggs += [F.sum(F.col(f) * F.col("n_rows")).alias(f"_s_{f}"),
+                 F.sum(F.when(F.col(f).isNotNull(), F.col("n_rows"))).alias(f"_w_{f}")]
+    known = enriched_history.where(F.col(C.DISTRICT).isNotNull())
+    return known.groupBy(C.REGION, C.DISTRICT, *extra_keys).agg(*aggs)
+
+
+def fill_from_district(looked_up: DataFrame, sums: DataFrame,
+                       feature_sets: Sequence[FeatureSet] = (C.BETA, C.ALPHA),
+                       sentinel: float | None = SENTINEL) -> DataFrame:
+    """Rows looked up by their cell alone, with the district level for the feature sets that no cell level matched.
+
+    ``sums`` may hold several parts of a district (see district_sums). There is
+    one mean per district, a fixed dimension, so they are broadcast.
+    """
+    means = sums.groupBy(C.REGION, C.DISTRICT).agg(*[
+        F.try_divide(F.sum(f"_s_{f}"), F.sum(f"_w_{f}")).alias(f"_d_{f}") for f in C.ENRICHED_FEATURES])
+    out = looked_up.join(F.broadcast(means), [C.REGION, C.DISTRICT], "left")
+    filled = {}
+    for fs in feature_sets:
+        open_ = F.col(fs.level_column).isNull()
+        hit = open_ & _is_hit(F.col(f"_d_{fs.probe}"), sentinel)
+        for f in fs.table_features:
+            mean = F.col(f"_d_{f}") if sentinel is None else F.coalesce(f"_d_{f}", F.lit(sentinel))
+            filled[f] = F.when(hit, mean).otherwise(F.col(f)).alias(f)
+        filled[fs.level_column] = F.when(hit, F.lit(5)).otherwise(F.col(fs.level_column)).alias(fs.level_column)
+    return out.select(*[filled.get(c, F.col(c)) for c in looked_up.columns])
+
+
 def lookup_one_level(train_rows: DataFrame, means: DataFrame, level: int) -> DataFrame:
     """One backoff step for the beta set: features at ``level`` (-1 when absent) and hit."""
     keys = [C.REGION, *C.BACKOFF_LEVELS[level]]
