@@ -21,7 +21,9 @@ from cellcast.operators import backoff, folds, group_stats, quality, split
 from cellcast.operators import metrics
 from cellcast.operators.metrics import region_names, select_best
 from cellcast.operators.metrics import training_log as make_training_log
+from cellcast.operators.models import TreeSettings
 from cellcast.plans import cross_validate as cv
+from cellcast.plans import scoring
 from cellcast.plans import training_table as tt
 from cellcast.plans.run import per_region_run as run_job
 from cellcast.plans.run import save_winning_models
@@ -470,3 +472,24 @@ def per_region_run(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_D
     return run_job(spark, read_table(spark, root, "grid_observations"),
                    read_table(spark, root, "regions"), run_date, output_root(spark))
 
+
+
+# Using the saved models -------------------------------------------------------
+
+def _saved_run(spark: SparkSession, root: str, run_date: str, settings: TreeSettings) -> scoring.SavedRun:
+    return scoring.saved_run(spark, read_table(spark, root, "grid_observations"), read_table(spark, root, "regions"),
+                             run_date, _store_path(spark, root, "scoring"), settings)
+
+
+def forecast_next_week(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE,
+                       settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """Expected score and count of every open cell and hour of the week from the run date on."""
+    return scoring.forecast(read_table(spark, root, "grid_cells"), read_table(spark, root, "regions"),
+                            _saved_run(spark, root, run_date, settings))
+
+
+def model_drift(spark: SparkSession, root: str, run_date: str = "20251001", next_run_date: str = DEFAULT_RUN_DATE,
+                settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """How well the models saved for one run date fit the observations up to the next one."""
+    return scoring.model_drift(read_table(spark, root, "grid_observations"), read_table(spark, root, "regions"),
+                               _saved_run(spark, root, run_date, settings), next_run_date)

@@ -19,6 +19,7 @@ One lazy plan covers every region (the region is part of every key):
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -54,7 +55,9 @@ def build_parts(
     stats_scope: str = "all",
     sentinel: float | None = backoff.SENTINEL,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    keep_means: Callable[[DataFrame], DataFrame] | None = None,
 ) -> TrainingParts:
+    """The steps up to the lookup. ``keep_means`` may write the history means and return them as read back."""
     if stats_scope not in STAT_SCOPES:
         raise ValueError(f"stats_scope must be one of {STAT_SCOPES}")
     sides = label_sides(obs)
@@ -62,6 +65,8 @@ def build_parts(
     is_history = F.col("side") == HISTORY
     enriched = windowed_stats(side_combos, None if stats_scope == "all" else is_history)
     means = backoff.level_means(enriched.where(is_history))
+    if keep_means:
+        means = keep_means(means)
     train_rows = sides.where(F.col("side") == TRAIN).select(*C.ROW_KEYS, C.SCORE, C.COUNT)
     # The lookup tuples are a roll-up of the training combos, so the rows are not re-read.
     tuples = (side_combos.where(F.col("side") == TRAIN).groupBy(*C.LOOKUP_KEYS)
