@@ -20,6 +20,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,9 @@ class LinearFoldModel:
         self.intercept = float(intercept)
         self.coefficients = [float(c) for c in coefficients]
 
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        return self.intercept + x @ np.array(self.coefficients)
+
     def transform(self, df: DataFrame) -> DataFrame:
         coefs = F.array(*[F.lit(c) for c in self.coefficients])
         feats = [F.col("features").getItem(i) for i in range(len(self.coefficients))]

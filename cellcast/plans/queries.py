@@ -25,11 +25,12 @@ from cellcast.operators.models import TreeSettings
 from cellcast.plans import cross_validate as cv
 from cellcast.plans import scoring
 from cellcast.plans import training_table as tt
+from cellcast.plans.importance import permutation_importance
 from cellcast.plans.run import per_region_run as run_job
 from cellcast.plans.run import save_winning_models
 from cellcast.session import cut_lineage, output_root
 from cellcast.sinks.files import join_path, read_log_csv, write_log_csv
-from cellcast.sinks.store import upsert_all
+from cellcast.sinks.store import VersionHistory, upsert_all
 from cellcast.sources.observations import (
     in_run_regions,
     table_path,
@@ -97,6 +98,8 @@ def check_cell_registry(spark: SparkSession, root: str) -> DataFrame:
 # Load days merged per store batch. The store does not depend on how the
 # table is cut into batches; a week per batch keeps the sequential merges few.
 STORE_DAYS_PER_BATCH = 7
+# The history is for audits, not for daily use, and is brought up to date in larger steps.
+HISTORY_DAYS_PER_BATCH = 92
 
 
 def _store_path(spark: SparkSession, root: str, name: str) -> str:
@@ -110,6 +113,13 @@ def upsert_observations(spark: SparkSession, root: str) -> DataFrame:
     return upsert_all(spark, _raw(spark, root), _store_path(spark, root, "store"), STORE_DAYS_PER_BATCH)
 
 
+def store_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every slot, with load times, after merging the table in load-day order."""
+    history = VersionHistory(spark, _store_path(spark, root, "history"))
+    history.merge_by_load_day(_raw(spark, root), HISTORY_DAYS_PER_BATCH)
+    return history.read()
+
+
 # Group statistics and the split ---------------------------------------------
 
 def agg_cell_slot(spark: SparkSession, root: str) -> DataFrame:
@@ -440,11 +450,17 @@ def four_family_contest_alpha(spark: SparkSession, root: str) -> DataFrame:
     return _contest(spark, root, C.ALPHA.name)
 
 
-def predict_folds(spark: SparkSession, root: str) -> DataFrame:
-    """Predictions of every fold model of the eligible family, on both sides of each fold."""
+def _eligible_models(spark: SparkSession, root: str) -> dict:
+    """The fold models of each target's eligible families."""
     # Both eligible families are fitted on both targets, so that they share their passes.
     families = sorted({f for fams in cv.DEFAULT_ELIGIBLE.values() for f in fams})
     models = _fits(spark, root, list(cv.DEFAULT_ELIGIBLE), families).models
+    return {key: model for key, model in models.items() if key[3] in cv.DEFAULT_ELIGIBLE[key[1]]}
+
+
+def predict_folds(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions of every fold model of the eligible family, on both sides of each fold."""
+    models = _eligible_models(spark, root)
     sided = cv.with_sides(_assembled(spark, root, list(cv.DEFAULT_ELIGIBLE)))
     out = reduce(DataFrame.unionByName, [
         cv.predict(sided, {k: m for k, m in models.items() if k[1] == target}, family)
@@ -453,6 +469,13 @@ def predict_folds(spark: SparkSession, root: str) -> DataFrame:
                       "label", "prediction")
 
 
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """The test R² that each fold model of the eligible family loses when one feature is shuffled."""
+    models = _eligible_models(spark, root)
+    sided = cv.with_sides(_assembled(spark, root, list(cv.DEFAULT_ELIGIBLE)))
+    return permutation_importance(sided.where(F.col("data_set") == C.TEST_SIDE), models)
+
+
 def sink_fold_models(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Cross-validate the in_run regions and save each winner's fold models; return the manifest.
 
