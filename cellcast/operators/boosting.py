@@ -1,12 +1,17 @@
 """Gradient-boosted regression trees, grown for all groups and folds in the same Spark jobs.
 
-A boosted fit needs one pass over the rows per tree level. Fitting one model
+A boosted fit needs several passes over the rows per tree. Fitting one model
 after the other multiplies these passes by groups, folds and families; here
 every pass serves all of them. Rows are binned once by quantiles and packed
 into numpy blocks of bounded size. In each pass, every block yields one
 histogram of residuals per model, the histograms are added up across the
-cluster, and only the chosen splits return to the session: their number
-depends on models and depth, never on rows.
+cluster, and only the best split of each leaf returns to the session: their
+number depends on models and leaves, never on rows.
+
+Trees grow level by level to a depth, or leaf by leaf: then the leaf whose
+split removes most error is always the next to be split, at any depth. A pass
+judges all leaves whose best split might be needed, so even a tree that grows
+leaf by leaf needs few passes more than it has levels.
 
 The blocks live in an RDD, because the passes work on whole arrays. It is
 checkpointed every few rounds, so a lost executor repeats little work.
@@ -18,6 +23,9 @@ import json
 import pickle
 from collections.abc import Sequence
 from dataclasses import dataclass
+from heapq import heappop, heappush
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -36,11 +44,37 @@ ROUNDS_PER_CHECKPOINT = 20
 
 @dataclass(frozen=True)
 class Boosting:
-    """Learning rate, L2 penalty of a leaf, and least train rows per leaf."""
+    """Learning rate, L2 penalty of a leaf, least train rows per leaf, and how trees grow.
+
+    With a depth of d, trees have at most 2**d leaves: all at depth d or less,
+    or, ``leaf_by_leaf``, at any depth.
+    """
 
     rate: float
     l2: float
     min_rows: int
+    leaf_by_leaf: bool = False
+
+    def value(self, n, total):
+        """The mean remainder of a leaf, drawn towards 0 by the penalty."""
+        return total / np.maximum(n + self.l2, 1e-12)
+
+
+class Tree(NamedTuple):
+    """A regression tree as arrays over its nodes.
+
+    Node 0 is the root. The k-th split, counted from 1, made the nodes 2k - 1
+    (its left child) and 2k. A leaf's feature is -1; ``value`` is what it adds to
+    a prediction. ``rows`` counts a node's train rows, and ``gain`` is the error
+    that its split removed.
+    """
+
+    feature: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+    rows: np.ndarray
+    gain: np.ndarray
 
 
 def to_bins(x: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
@@ -48,51 +82,96 @@ def to_bins(x: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
     return np.column_stack([np.searchsorted(e, x[:, i]) for i, e in enumerate(edges)]).astype(np.uint8)
 
 
-def descend(bins: np.ndarray, feature: np.ndarray, cut: np.ndarray, levels: int) -> np.ndarray:
-    """Position of every row among the nodes that lie ``levels`` below the root."""
-    rows, node = np.arange(len(bins)), np.zeros(len(bins), dtype=np.int64)
-    for level in range(levels):
-        at = node + 2 ** level - 1
-        node = 2 * node + (bins[rows, feature[at]] > cut[at])
+def descend(bins: np.ndarray, feature: np.ndarray, cut: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """The leaf of every row."""
+    node, moving = np.zeros(len(bins), dtype=np.int64), np.arange(len(bins))
+    while len(moving := moving[feature[node[moving]] >= 0]):
+        at = node[moving]
+        node[moving] = left[at] + (bins[moving, feature[at]] > cut[at])
     return node
 
 
-def best_splits(counts: np.ndarray, sums: np.ndarray, how: Boosting) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(feature, cut, values of both children) per node, from (node, feature, bin) histograms.
+def best_splits(counts: np.ndarray, sums: np.ndarray, how: Boosting) -> np.ndarray:
+    """(gain, feature, cut, rows and sum of the left child) per leaf, from (leaf, feature, bin) histograms.
 
-    A node without a useful split sends all its rows to the left child.
+    The gain is 0 where no split is useful.
     """
-    def value(n, s):
-        return s / np.maximum(n + how.l2, 1e-12)
-
     n_all, s_all = counts[:, 0].sum(axis=1), sums[:, 0].sum(axis=1)
     n_left, s_left = counts.cumsum(axis=2)[:, :, :-1], sums.cumsum(axis=2)[:, :, :-1]
     n_right, s_right = n_all[:, None, None] - n_left, s_all[:, None, None] - s_left
-    gain = s_left * value(n_left, s_left) + s_right * value(n_right, s_right)
+    gain = s_left * how.value(n_left, s_left) + s_right * how.value(n_right, s_right)
     gain[(n_left < how.min_rows) | (n_right < how.min_rows)] = -np.inf
-    nodes, flat = np.arange(len(gain)), gain.reshape(len(gain), -1)
+    leaves, flat = np.arange(len(gain)), gain.reshape(len(gain), -1)
     best = flat.argmax(axis=1)
-    useful = flat[nodes, best] > s_all * value(n_all, s_all) + 1e-9
+    removed = flat[leaves, best] - s_all * how.value(n_all, s_all)
     feature, cut = np.divmod(best, BINS - 1)
-    left = np.where(useful, value(n_left, s_left)[nodes, feature, cut], value(n_all, s_all))
-    right = np.where(useful, value(n_right, s_right)[nodes, feature, cut], 0.0)
-    values = how.rate * np.column_stack([left, right]).ravel()
-    return np.where(useful, feature, 0), np.where(useful, cut, BINS), values
+    return np.column_stack([np.where(removed > 1e-9, removed, 0.0), feature, cut,
+                            n_left[leaves, feature, cut], s_left[leaves, feature, cut]])
+
+
+class _Node:
+    """A node of a tree that grows: its rows, the sum of their remainders, and its best split once known."""
+
+    def __init__(self, rows: float, total: float, depth: int, how: Boosting) -> None:
+        self.rows, self.total, self.depth = rows, total, depth
+        self.split: np.ndarray | None = None
+        self.gain = 0.0
+        self.judged = rows < 2 * how.min_rows
+        self.children: tuple[_Node, ...] = ()
+
+    def judge(self, split: np.ndarray, how: Boosting) -> None:
+        self.judged, self.gain, self.split = True, float(split[0]), split
+        if self.gain:
+            n, total = split[3:]
+            self.children = tuple(_Node(*part, self.depth + 1, how)
+                                  for part in ((n, total), (self.rows - n, self.total - total)))
+
+
+def _grow(root: _Node, depth: int, how: Boosting) -> tuple[list[_Node], list[_Node]]:
+    """The nodes to split, in order, as far as splits are known, and the leaves to judge before that is final."""
+    order, unknown, useful = [], [], []
+
+    def consider(node: _Node) -> None:
+        if how.leaf_by_leaf or node.depth < depth:
+            if not node.judged:
+                unknown.append(node)
+            elif node.gain:
+                heappush(useful, (-node.gain if how.leaf_by_leaf else node.depth, next(ties), node))
+
+    ties = count()
+    consider(root)
+    while useful and len(order) < 2 ** depth - 1:
+        order.append(heappop(useful)[2])
+        for child in order[-1].children:
+            consider(child)
+    return order, unknown
+
+
+def _as_tree(root: _Node, order: list[_Node], how: Boosting) -> tuple[Tree, dict[int, int]]:
+    """The tree of the splits in ``order``, and the number of every node by identity."""
+    nodes = [root, *[child for node in order for child in node.children]]
+    number = {id(node): i for i, node in enumerate(nodes)}
+    feature, cut, left = np.full(len(nodes), -1), np.zeros(len(nodes), np.int64), np.zeros(len(nodes), np.int64)
+    gain = np.zeros(len(nodes))
+    for k, node in enumerate(order, 1):
+        at = number[id(node)]
+        feature[at], cut[at], left[at], gain[at] = node.split[1], node.split[2], 2 * k - 1, node.gain
+    rows, totals = np.array([[node.rows, node.total] for node in nodes]).T
+    return Tree(feature, cut, left, how.rate * how.value(rows, totals), rows.astype(np.int64), gain), number
 
 
 class BoostedFoldModel:
     """Fitted boosted trees that score a ``features`` array column."""
 
-    def __init__(self, base: float, edges: Sequence[Sequence[float]], trees: Sequence[tuple]):
+    def __init__(self, base: float, edges: Sequence[Sequence[float]], trees: Sequence[Sequence]):
         self.base = float(base)
         self.edges = [np.asarray(e, dtype=float) for e in edges]
-        self.trees = [(np.asarray(f, dtype=np.int64), np.asarray(c, dtype=np.int64), np.asarray(v, dtype=float))
-                      for f, c, v in trees]
+        self.trees = [Tree(*[np.asarray(part) for part in tree]) for tree in trees]
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         bins, out = to_bins(x, self.edges), np.full(len(x), self.base)
-        for feature, cut, values in self.trees:
-            out += values[descend(bins, feature, cut, len(values).bit_length() - 1)]
+        for tree in self.trees:
+            out += tree.value[descend(bins, tree.feature, tree.cut, tree.left)]
         return out
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -195,19 +274,22 @@ def boost(rows: DataFrame, keys: Sequence[str], families: dict[str, Boosting], r
 
         return blocks.map(move).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def splits_of_level(blocks, trees, level):
+    def judge(blocks, trees):
+        """The best split of every leaf that ``trees`` asks about: (tree, place of each leaf in the answer) by model."""
         def histograms(block):
             group, bins, label, train, margin = block
             width = bins.shape[1]
-            size, offsets = 2 ** level * width * BINS, np.arange(width) * BINS
             for lane, (fold, _) in enumerate(lanes):
                 model, mine = group * len(lanes) + lane, train[:, fold]
                 if model in trees and mine.any():
-                    node = descend(bins[mine], *trees[model], level)
-                    cell = (node[:, None] * width * BINS + offsets + bins[mine]).ravel()
-                    residual = np.repeat((label - margin[:, lane])[mine], width)
-                    both = [np.bincount(cell, minlength=size), np.bincount(cell, residual, size)]
-                    yield model, np.stack(both).reshape(2, 2 ** level, width, BINS)
+                    tree, place = trees[model]
+                    asked = place[descend(bins[mine], *tree)]
+                    mine, asked = np.flatnonzero(mine)[asked >= 0], asked[asked >= 0]
+                    size = (place.max() + 1) * width * BINS
+                    cell = (asked[:, None] * width * BINS + np.arange(width) * BINS + bins[mine]).ravel()
+                    remainder = np.repeat(label[mine] - margin[mine, lane], width)
+                    both = [np.bincount(cell, minlength=size), np.bincount(cell, remainder, size)]
+                    yield model, np.stack(both).reshape(2, -1, width, BINS)
 
         def choose(model, both):
             return model, best_splits(*both, families[lanes[model % len(lanes)][1]])
@@ -215,29 +297,46 @@ def boost(rows: DataFrame, keys: Sequence[str], families: dict[str, Boosting], r
         return dict(blocks.flatMap(histograms).reduceByKey(np.add, adders)
                     .map(lambda kv: choose(*kv)).collect())
 
+    def next_trees(blocks, roots):
+        """One more tree for every model."""
+        while True:
+            grown, asked, leaves = {}, {}, {}
+            for m, root in roots.items():
+                how = families[lanes[m % len(lanes)][1]]
+                order, unknown = _grow(root, depth, how)
+                grown[m], number = _as_tree(root, order, how)
+                if unknown:
+                    place = np.full(len(number), -1)
+                    place[[number[id(node)] for node in unknown]] = np.arange(len(unknown))
+                    asked[m], leaves[m] = (grown[m][:3], place), unknown
+            if not asked:
+                return grown
+            for m, splits in judge(blocks, asked).items():
+                for node, split in zip(leaves[m], splits, strict=True):
+                    node.judge(split, families[lanes[m % len(lanes)][1]])
+
     adders = min(sc.defaultParallelism, -(-len(groups) * len(lanes) // MODELS_PER_TASK))
-    base = {m: total / n for m, (n, total) in blocks.flatMap(label_sums).reduceByKey(np.add, adders).collect()}
-    grown: dict[int, list] = {m: [] for m in base}
+    sizes = dict(blocks.flatMap(label_sums).reduceByKey(np.add, adders).collect())
+    base = {m: total / n for m, (n, total) in sizes.items()}
+    grown: dict[int, list[Tree]] = {m: [] for m in base}
     blocks = advance(blocks, lambda model, bins: np.full(len(bins), base.get(model, 0.0)))
     blocks.checkpoint()
     older = None
+    left_over = dict.fromkeys(base, 0.0)
     for done in range(1, rounds + 1):
-        none = np.zeros(0, dtype=np.int64)
-        trees = {m: (none, none) for m in base}
-        for level in range(depth):
-            found = splits_of_level(blocks, trees, level)
-            trees = {m: (np.append(f, found[m][0]), np.append(c, found[m][1])) for m, (f, c) in trees.items()}
+        newest = next_trees(blocks, {m: _Node(sizes[m][0], left_over[m], 0, families[lanes[m % len(lanes)][1]])
+                                     for m in base})
         if older is not None:
             older.unpersist()
-        newest = {m: (*trees[m], found[m][2]) for m in trees}
         for m, tree in newest.items():
             grown[m].append(tree)
+            # What the tree takes from the sum of all remainders.
+            left_over[m] -= float((tree.value * tree.rows)[tree.feature < 0].sum())
 
         def step(model, bins, newest=newest):
             if model not in newest:
                 return np.zeros(len(bins))
-            feature, cut, values = newest[model]
-            return values[descend(bins, feature, cut, depth)]
+            return newest[model].value[descend(bins, *newest[model][:3])]
 
         older, blocks = blocks, advance(blocks, step)
         if done % ROUNDS_PER_CHECKPOINT == 0:

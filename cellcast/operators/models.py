@@ -6,12 +6,11 @@
            feature considered at every split;
 * ``xgb``  gradient-boosted trees grown level by level: 100 rounds, depth 6,
            learning rate 0.3, an L2 penalty of 1 on the leaves;
-* ``lgbm`` gradient-boosted trees with at most 64 leaves and at least 20 rows
-           per leaf: 100 rounds, learning rate 0.1.
+* ``lgbm`` gradient-boosted trees grown leaf by leaf, with at most 64 leaves and
+           at least 20 rows per leaf: 100 rounds, learning rate 0.1.
 
 The forest is an MLlib estimator. The boosted families are grown for all
-regions and folds at once (see :mod:`cellcast.operators.boosting`); a depth of
-6 bounds a tree to 64 leaves.
+regions and folds at once (see :mod:`cellcast.operators.boosting`).
 """
 
 from __future__ import annotations
@@ -29,7 +28,8 @@ from pyspark.sql import functions as F
 from cellcast.operators.boosting import BoostedFoldModel, Boosting
 from cellcast.operators.linear import predict as linear_predict
 
-BOOSTED = {"xgb": Boosting(rate=0.3, l2=1.0, min_rows=1), "lgbm": Boosting(rate=0.1, l2=0.0, min_rows=20)}
+BOOSTED = {"xgb": Boosting(rate=0.3, l2=1.0, min_rows=1), 
+           "lgbm": Boosting(rate=0.1, l2=0.0, min_rows=20, leaf_by_leaf=True)}
 
 
 @dataclass(frozen=True)

@@ -29,6 +29,56 @@ def brute_tree(x, r, depth, how):
     return out
 
 
+def best_split(x, r, how):
+    """(gain, left rows) of the best split, tried one by one; (0, None) if none helps."""
+    best, mask = 1e-9, None
+    for i in range(x.shape[1]):
+        for cut in np.unique(x[:, i])[:-1]:
+            left = x[:, i] <= cut
+            if min(left.sum(), (~left).sum()) >= how.min_rows:
+                gain = len(r) * r.var() - left.sum() * r[left].var() - (~left).sum() * r[~left].var()
+                if gain > best:
+                    best, mask = gain, left
+    return (best, mask) if mask is not None else (0, None)
+
+
+def brute_leaf_by_leaf(x, r, leaves, how):
+    """Fitted value of every row: always the split that removes most error, over all leaves."""
+    parts = [np.arange(len(r))]
+    while len(parts) < leaves:
+        found = [best_split(x[part], r[part], how) for part in parts]
+        at = max(range(len(parts)), key=lambda i: found[i][0])
+        if not found[at][0]:
+            break
+        part, left = parts.pop(at), found[at][1]
+        parts += [part[left], part[~left]]
+    out = np.empty(len(r))
+    for part in parts:
+        out[part] = how.rate * r[part].mean()
+    return out
+
+
+def lopsided(spark):
+    """Rows whose label grows ever faster along the first feature, so that all the error is at one end."""
+    rng = np.random.default_rng(7)
+    x = np.column_stack([np.repeat(np.arange(40), 10), rng.integers(0, 5, 400)]).astype(float)
+    y = 2.0 ** (x[:, 0] - 30) + x[:, 1] / 100
+    return x, y, spark.createDataFrame([(1, a.tolist(), float(b), [True]) for a, b in zip(x, y)], SCHEMA)
+
+
+def test_leaf_by_leaf_equals_brute_force(spark):
+    x, y, df = lopsided(spark)
+    how = Boosting(0.1, 0.0, 10, leaf_by_leaf=True)
+    model = boost(df, ["g"], {"f": how}, 3, 3)[(1, 0, "f")]
+    want = np.full(len(y), y.mean())
+    for _ in range(3):
+        want = want + brute_leaf_by_leaf(x, y - want, 8, how)
+    assert model.predict(x) == pytest.approx(want)
+    by_level = boost(df, ["g"], {"f": Boosting(0.1, 0.0, 10)}, 3, 3)[(1, 0, "f")]
+    assert np.abs(model.predict(x) - by_level.predict(x)).max() > 1
+    assert ((y - model.predict(x)) ** 2).sum() < ((y - by_level.predict(x)) ** 2).sum()
+
+
 @pytest.mark.parametrize("how", [Boosting(0.3, 1.0, 1), Boosting(0.1, 0.0, 20)])
 def test_equals_brute_force(spark, how):
     rng = np.random.default_rng(5)
