@@ -174,6 +174,17 @@ class BoostedFoldModel:
             out += tree.value[descend(bins, tree.feature, tree.cut, tree.left)]
         return out
 
+    def splits(self) -> list[tuple[int, int, int | None, str | None, int, float, int, int, float]]:
+        """(tree, split, parent's split, side, feature, threshold, rows left, rows right, gain), the first three from 1."""
+        out = []
+        for number, tree in enumerate(self.trees, 1):
+            for node in np.flatnonzero(tree.feature >= 0).tolist():
+                feature, left = int(tree.feature[node]), int(tree.left[node])
+                above = ((node + 1) // 2, "left" if node % 2 else "right") if node else (None, None)
+                out.append((number, (left + 1) // 2, *above, feature, float(self.edges[feature][int(tree.cut[node])]),
+                            int(tree.rows[left]), int(tree.rows[left + 1]), float(tree.gain[node])))
+        return out
+
     def transform(self, df: DataFrame) -> DataFrame:
         @F.pandas_udf("double")
         def score(features: pd.Series) -> pd.Series:

@@ -1,20 +1,19 @@
-"""Ordinary least squares with an intercept, per group, from Spark aggregates.
+"""Ordinary least squares with an intercept, per group, by a distributed QR decomposition.
 
-A linear fit needs only the group means and the centred cross-product
-matrix of features and label, which are sums over rows. Spark computes them
-for every group (region, target, fold ...) in two aggregations; each group
-then solves a p x p system, a tiny per-group step done in a grouped pandas
-function. Rows never leave the executors, and all folds of all regions are
-fitted in the same jobs.
+A linear fit needs only the triangular factor R of its rows: features and label
+after their means are taken off. Every partition reduces its rows of a group to
+a factor of a few numbers; factors are stacked and reduced again in a tree until
+one is left per group, which holds the whole fit. All folds of all regions are
+fitted in the same jobs. Unlike cross products, factors don't square the
+condition number, so nearly collinear features keep their precision.
 
-Among several minimisers the one of least norm on centred data is taken
-(eigen-decomposition with a relative cut-off), and b = mean(y) - mean(x).beta.
+Among several minimisers the one of least norm on scaled, centred features is
+taken, and b = mean(y) - mean(x).beta.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -22,86 +21,80 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-EIGEN_CUTOFF = 1e-14
+# Directions in which the scaled features vary less than this share of their widest are rounding.
+CUTOFF = 1e-12
 # A feature whose spread is below this share of its mean is constant but for rounding.
 CONSTANT_SPREAD = 1e-10
+# Factors of a group that one task stacks at most, unless more partitions than its square hold the group.
+FAN_IN = 256
 
+Frames = Iterator[pd.DataFrame]
 
-def _x(i: int) -> str:
-    return f"_x{i}"
 
+def _factors(keys: list[str], width: int) -> Callable[[Frames], Frames]:
+    """One triangular factor per group (``_r``, row after row) of all rows or factors of a partition."""
+    def run(frames: Frames) -> Frames:
+        held: dict[tuple, np.ndarray] = {}
+        for frame in frames:
+            for key, part in frame.groupby(keys, dropna=False):
+                rows = np.concatenate([*part["_r"]]).reshape(-1, width)
+                held[key] = np.linalg.qr(np.vstack([held.get(key, rows[:0]), rows]), mode="r")
+        yield pd.DataFrame([[*key, r.ravel()] for key, r in held.items()], columns=[*keys, "_r"])
+    return run
 
-def gram_statistics(df: DataFrame, group_cols: Sequence[str], features: Sequence[Column],
-                    label: Column) -> DataFrame:
-    """Per group: row count, means, and the centred cross products of features and label."""
-    p = len(features)
-    base = df.select(*group_cols, *[f.cast("double").alias(_x(i)) for i, f in enumerate(features)],
-                     label.cast("double").alias("_y"))
-    means = base.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        *[F.avg(_x(i)).alias(f"_m{i}") for i in range(p)],
-        F.avg("_y").alias("_my"),
-    )
+
+def triangular_factors(df: DataFrame, group_cols: Sequence[str], features: Sequence[Column], label: Column) -> DataFrame:
+    """Per group: row count, means, and the factor of (1, centred features, centred label)."""
+    keys, columns = list(group_cols), [*features, label]
+    base = df.select(*keys, *[c.cast("double").alias(f"_c{i}") for i, c in enumerate(columns)])
+    means = F.array(*[F.avg(f"_c{i}") for i in range(len(columns))])
     # One row per group; the groups are regions times folds and targets.
-    centred = base.join(F.broadcast(means), list(group_cols), "inner").select(
-        *group_cols, "n_rows",
-        *[(F.col(_x(i)) - F.col(f"_m{i}")).alias(_x(i)) for i in range(p)],
-        (F.col("_y") - F.col("_my")).alias("_y"),
-        *[F.col(f"_m{i}") for i in range(p)], "_my",
-    )
-    sums = []
-    for i, j in combinations_with_replacement(range(p), 2):
-        sums.append(F.sum(F.col(_x(i)) * F.col(_x(j))).alias(f"_g{i}_{j}"))
-    for i in range(p):
-        sums.append(F.sum(F.col(_x(i)) * F.col("_y")).alias(f"_b{i}"))
-    keys = [*group_cols, "n_rows", *[f"_m{i}" for i in range(p)], "_my"]
-    return centred.groupBy(*keys).agg(*sums)
-
-
-def _solve(pdf: pd.DataFrame, group_cols: list[str], p: int) -> pd.DataFrame:
-    rows = []
-    for _, r in pdf.iterrows():
-        g = np.zeros((p, p))
-        for i, j in combinations_with_replacement(range(p), 2):
-            g[i, j] = g[j, i] = r[f"_g{i}_{j}"]
-        b = np.array([r[f"_b{i}"] for i in range(p)], dtype=float)
-        mean_x = np.array([r[f"_m{i}"] for i in range(p)], dtype=float)
-        constant = np.sqrt(np.diag(g) / r["n_rows"]) <= CONSTANT_SPREAD * np.abs(mean_x)
-        g[constant, :] = g[:, constant] = b[constant] = 0.0
-        w = np.linalg.eigvalsh(g) if p else np.array([])
-        cond = float(np.sqrt(w.max() / w.min())) if p and w.min() > 0 else float("inf")
-        scale = np.sqrt(np.diag(g))
+    groups = F.broadcast(base.groupBy(*keys).agg(F.count("*").alias("n_rows"), means.alias("_means")))
+    centred = F.array(F.lit(1.0), *[F.col(f"_c{i}") - F.col("_means")[i] for i in range(len(columns))])
+    rows = base.join(groups, keys).select(*keys, centred.alias("_r"))
+    schema, reduce = rows.schema, _factors(keys, len(columns) + 1)
+    some = rows.mapInPandas(reduce, schema).repartition(*keys, F.pmod(F.xxhash64("_r"), F.lit(FAN_IN)))
+    return some.mapInPandas(reduce, schema).repartition(*keys).mapInPandas(reduce, schema).join(groups, keys)
+
+
+def _solve(keys: list[str], penalty: float) -> Callable[[Frames], Frames]:
+    def fit(means: np.ndarray, n_rows: int, factor: np.ndarray) -> tuple[float, list[float], int, float]:
+        # Without its first row and column the factor knows nothing of an intercept.
+        p = len(means) - 1
+        x, y = np.split(factor.reshape(-1, p + 2)[1:, 1:], [p], axis=1)
+        spread = np.linalg.norm(x, axis=0)
+        varies = spread > CONSTANT_SPREAD * np.abs(means[:p]) * np.sqrt(n_rows)
+        x = np.where(varies, x, 0.0)
+        sizes = np.linalg.svd(x, compute_uv=False)
+        condition = float(sizes[0] / sizes[-1]) if len(sizes) == p and sizes[-1] > 0 else float("inf")
+        x, y = np.vstack([x, np.sqrt(penalty) * np.eye(p)]), np.append(y, np.zeros(p))
+        scale = np.linalg.norm(x, axis=0)
         scale[scale == 0] = 1.0
-        gs = g / np.outer(scale, scale)
-        ws, v = np.linalg.eigh(gs)
-        keep = ws > ws.max() * EIGEN_CUTOFF if p and ws.max() > 0 else np.zeros(p, dtype=bool)
-        inv = np.zeros(p)
-        inv[keep] = 1.0 / ws[keep]
-        beta = (v @ (inv * (v.T @ (b / scale)))) / scale
-        intercept = float(r["_my"] - mean_x @ beta)
-        out = {c: r[c] for c in group_cols}
-        out.update(intercept=intercept, coefficients=[float(x) for x in beta],
-                   n_rows=int(r["n_rows"]), condition=cond)
-        rows.append(out)
-    return pd.DataFrame(rows, columns=[*group_cols, "intercept", "coefficients", "n_rows", "condition"])
-
-
-def fit_groups(df: DataFrame, group_cols: Sequence[str], features: Sequence[Column],
-               label: Column) -> DataFrame:
-    """Coefficients per group: group columns, intercept, coefficients, n_rows, condition."""
-    group_cols = list(group_cols)
-    p = len(features)
-    stats = gram_statistics(df, group_cols, features, label)
-    schema = T.StructType(
-        [stats.schema[c] for c in group_cols]
-        + [T.StructField("intercept", T.DoubleType()),
-           T.StructField("coefficients", T.ArrayType(T.DoubleType())),
-           T.StructField("n_rows", T.LongType()),
-           T.StructField("condition", T.DoubleType())]
-    )
-    return stats.groupBy(*group_cols).applyInPandas(
-        lambda pdf: _solve(pdf, group_cols, p), schema
-    )
+        beta = np.linalg.lstsq(x / scale, y, rcond=CUTOFF)[0] / scale
+        return float(means[p] - means[:p] @ beta), beta.tolist(), n_rows, condition
+
+    def run(frames: Frames) -> Frames:
+        for frame in frames:
+            fits = [fit(*row) for row in zip(frame["_means"], frame["n_rows"], frame["_r"], strict=True)]
+            fitted = pd.DataFrame(fits, columns=["intercept", "coefficients", "n_rows", "condition"])
+            yield pd.concat([frame[keys].reset_index(drop=True), fitted], axis=1)
+    return run
+
+
+def fit_groups(df: DataFrame, group_cols: Sequence[str], features: Sequence[Column], label: Column,
+               penalty: float = 0.0) -> DataFrame:
+    """Coefficients per group: group columns, intercept, coefficients, n_rows, condition.
+
+    A ``penalty`` adds that many times the sum of squared coefficients to the
+    error (ridge regression). ``condition`` is that of the centred features.
+    """
+    factors = triangular_factors(df, group_cols, features, label)
+    schema = T.StructType([factors.schema[c] for c in group_cols]
+                          + [T.StructField("intercept", T.DoubleType()),
+                             T.StructField("coefficients", T.ArrayType(T.DoubleType())),
+                             T.StructField("n_rows", T.LongType()),
+                             T.StructField("condition", T.DoubleType())])
+    return factors.mapInPandas(_solve(list(group_cols), penalty), schema)
 
 
 def predict(coefficients: Column, intercept: Column, features: Sequence[Column]) -> Column:

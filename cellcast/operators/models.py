@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from cellcast.operators.boosting import BoostedFoldModel, Boosting
 from cellcast.operators.linear import predict as linear_predict
+from cellcast.sinks.files import join_path, path_exists
 
 BOOSTED = {"xgb": Boosting(rate=0.3, l2=1.0, min_rows=1), 
            "lgbm": Boosting(rate=0.1, l2=0.0, min_rows=20, leaf_by_leaf=True)}
@@ -92,6 +94,26 @@ class ForestFoldModel:
         return ForestFoldModel(RandomForestRegressionModel.load(path))
 
 
+class EstimatorFoldModel:
+    """A fitted model of any ``pyspark.ml`` estimator that reads ``vec`` and writes ``prediction``."""
+
+    def __init__(self, model: PipelineModel):
+        self.model = model
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return self.model.transform(with_vector(df)).select(*df.columns, "prediction")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.model.write().overwrite().save(path)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "EstimatorFoldModel":
+        return EstimatorFoldModel(PipelineModel.load(path))
+
+
 def load_fold_model(spark: SparkSession, path: str, family: str):
+    """A saved fold model; a family that is not built in is told by its files."""
     kinds = {"lm": LinearFoldModel, "rf": ForestFoldModel} | dict.fromkeys(BOOSTED, BoostedFoldModel)
+    if family not in kinds:
+        kinds[family] = EstimatorFoldModel if path_exists(spark, join_path(path, "metadata")) else LinearFoldModel
     return kinds[family].load(spark, path)

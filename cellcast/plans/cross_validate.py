@@ -15,11 +15,12 @@ replays the feature plan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark.ml import Estimator, Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from cellcast.operators.metrics import r2_scores, select_best, sum_fold_scores
 from cellcast.operators.boosting import boost, score_groups
 from cellcast.operators.models import (
     BOOSTED,
+    EstimatorFoldModel,
     ForestFoldModel,
     LinearFoldModel,
     TreeSettings,
@@ -150,12 +152,43 @@ class CvResult:
     models: dict = field(default_factory=dict)
 
 
-def _fit_forest(sided: DataFrame, region: int, target: str, fold: int, n_train: int,
-                settings: TreeSettings):
-    rows = _fold_rows(sided, region, target, fold)
-    train = with_vector(rows.where(F.col("data_set") == C.TRAIN_SIDE))
-    train = train.coalesce(max(1, n_train // ROWS_PER_FIT_PARTITION))
-    return (region, target, fold, "rf"), ForestFoldModel(forest_estimator(settings).fit(train))
+# A family of the caller's: fits (region, target, foldNumber, features, label) rows, one model per
+# region, target and fold. A model has transform(), which adds ``prediction``, and save().
+OwnFamily = Callable[[DataFrame], dict[tuple[int, str, int], object]]
+
+
+def _fit_groups(train: DataFrame, fit: Callable[[DataFrame], object], max_parallel_fits: int) -> dict:
+    """One fit per region, target and fold, several at a time."""
+    def fitted(group: tuple[int, str, int, int]) -> tuple[tuple[int, str, int], object]:
+        rows = with_vector(_fold_rows(train, *group[:3]))
+        return group[:3], fit(rows.coalesce(max(1, group[3] // ROWS_PER_FIT_PARTITION)))
+
+    # One row per region, target and fold with a train side: a bounded work list.
+    groups = sorted(tuple(r) for r in train.groupBy(*GROUP).count().collect())
+    with ThreadPoolExecutor(max_workers=max_parallel_fits) as pool:
+        return dict(pool.map(fitted, groups))
+
+
+def estimator_family(estimator: Estimator, max_parallel_fits: int = 16) -> OwnFamily:
+    """A family from any ``pyspark.ml`` estimator, set to read ``vec`` and ``label`` and to write ``prediction``."""
+    def fit(rows: DataFrame) -> EstimatorFoldModel:
+        return EstimatorFoldModel(Pipeline(stages=[estimator]).fit(rows))
+
+    return lambda train: _fit_groups(train, fit, max_parallel_fits)
+
+
+def linear_family(penalty: float = 0.0) -> OwnFamily:
+    """Least squares with a penalty on the squared coefficients; all folds are fitted together."""
+    def fit(train: DataFrame) -> dict[tuple[int, str, int], LinearFoldModel]:
+        models = {}
+        for name, fs in C.FEATURE_SETS.items():
+            features = [F.col("features").getItem(i) for i in range(len(fs.vector_features))]
+            fits = linear.fit_groups(train.where(F.col("target") == name), GROUP, features, F.col("label"), penalty)
+            # One row per region and fold.
+            models |= {tuple(r[k] for k in GROUP): LinearFoldModel(r["intercept"], r["coefficients"]) for r in fits.collect()}
+        return models
+
+    return fit
 
 
 def _fold_rows(sided: DataFrame, region: int, target: str, fold: int) -> DataFrame:
@@ -164,11 +197,9 @@ def _fold_rows(sided: DataFrame, region: int, target: str, fold: int) -> DataFra
 
 
 def fit_forests(sided: DataFrame, settings: TreeSettings, max_parallel_fits: int) -> dict:
-    # One row per region, target and fold with a train side: a bounded work list.
-    groups = sorted(tuple(r) for r in sided.where(F.col("data_set") == C.TRAIN_SIDE)
-                    .groupBy(*GROUP).count().collect())
-    with ThreadPoolExecutor(max_workers=max_parallel_fits) as pool:
-        return dict(pool.map(lambda g: _fit_forest(sided, *g, settings), groups))
+    fits = _fit_groups(sided.where(F.col("data_set") == C.TRAIN_SIDE),
+                       lambda rows: ForestFoldModel(forest_estimator(settings).fit(rows)), max_parallel_fits)
+    return {(*key, "rf"): model for key, model in fits.items()}
 
 
 def fit_boosted(assembled: DataFrame, families: Sequence[str], settings: TreeSettings) -> dict:
@@ -180,7 +211,7 @@ def fit_boosted(assembled: DataFrame, families: Sequence[str], settings: TreeSet
 def predict(sided: DataFrame, models: dict, family: str) -> DataFrame:
     """``sided`` with the prediction of every row's own fold model of one family."""
     own = {key[:3]: model for key, model in models.items() if key[3] == family}
-    if family in BOOSTED:
+    if all(hasattr(model, "predict") for model in own.values()):
         return score_groups(sided, GROUP, own)
     parts = [model.transform(_fold_rows(sided, *key)) for key, model in own.items()]
     return reduce(DataFrame.unionByName, parts, sided.limit(0).withColumn("prediction", F.lit(0.0)))
@@ -191,9 +222,12 @@ def cross_validate(
     families: Sequence[str] = tuple(C.FAMILIES),
     settings: TreeSettings = TreeSettings(),
     max_parallel_fits: int = 16,
+    own: Mapping[str, OwnFamily] | None = None,
 ) -> CvResult:
     """Fit and score every family on every region, target and fold of ``assembled``.
 
+    ``own`` names further families of the caller's; see estimator_family() and linear_family().
+
     ``assembled`` should be materialised (see :func:`cellcast.session.cut_lineage`),
     as each fit reads it.
     """
@@ -211,7 +245,10 @@ def cross_validate(
     boosted = [f for f in families if f in BOOSTED]
     if boosted:
         models |= fit_boosted(assembled, boosted, settings)
-    for family in families:
+    for name, fit in (own or {}).items():
+        fitted = fit(sided.where(F.col("data_set") == C.TRAIN_SIDE).select(*GROUP, "features", "label"))
+        models |= {(*key, name): model for key, model in fitted.items()}
+    for family in [*families, *(own or {})]:
         if family != "lm":
             score_parts.append(r2_scores(predict(sided, models, family), [*GROUP, "data_set"],
                                          "label", {family: F.col("prediction")}))
@@ -220,13 +257,26 @@ def cross_validate(
     return CvResult(scores, models)
 
 
+def contest(scores: DataFrame, own_family: str, eligible: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """The caller's family against the best eligible one, per region and target; a tie goes to the latter."""
+    # One row per region, target and family.
+    best = winners(scores, eligible).select(C.REGION, "target", F.col("model").alias("_eligible"),
+                                            F.col("score_sum").alias("eligible_sum"))
+    mine = sum_fold_scores(scores).where(F.col("model") == own_family)
+    winner = F.when(F.col("own_sum") > F.col("eligible_sum"), F.col("own_model")).otherwise(F.col("_eligible"))
+    return (mine.select(C.REGION, "target", F.col("model").alias("own_model"), F.col("score_sum").alias("own_sum"))
+            .join(best, [C.REGION, "target"])
+            .select(C.REGION, "target", "own_model", "own_sum", "eligible_sum", winner.alias("winner")))
+
+
 def winners(scores: DataFrame, eligible: dict[str, Sequence[str]] | None = None) -> DataFrame:
     """Winning family per region and target among the eligible ones."""
     eligible = DEFAULT_ELIGIBLE if eligible is None else eligible
     sums = sum_fold_scores(scores)
     parts = []
     for target, fams in eligible.items():
-        parts.append(select_best(sums.where(F.col("target") == target), C.FAMILIES, fams))
+        declared = list(dict.fromkeys([*C.FAMILIES, *fams]))
+        parts.append(select_best(sums.where(F.col("target") == target), declared, fams))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -21,7 +21,8 @@ from cellcast.operators import backoff, folds, group_stats, quality, split
 from cellcast.operators import metrics
 from cellcast.operators.metrics import region_names, select_best
 from cellcast.operators.metrics import training_log as make_training_log
-from cellcast.operators.models import TreeSettings
+from cellcast.operators.boosting import boost
+from cellcast.operators.models import BOOSTED, TreeSettings
 from cellcast.plans import cross_validate as cv
 from cellcast.plans import scoring
 from cellcast.plans import training_table as tt
@@ -476,6 +477,36 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return permutation_importance(sided.where(F.col("data_set") == C.TEST_SIDE), models)
 
 
+def own_family_contest(spark: SparkSession, root: str, name: str = "ridge", family: cv.OwnFamily | None = None,
+                       run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """A family of the caller's against the eligible one; the winner's fold models are saved.
+
+    The default is ridge regression with a penalty of 1.
+    """
+    assembled = _assembled(spark, root, list(cv.DEFAULT_ELIGIBLE))
+    families = sorted({f for fams in cv.DEFAULT_ELIGIBLE.values() for f in fams})
+    eligible = _fits(spark, root, list(cv.DEFAULT_ELIGIBLE), families)
+    own = cv.cross_validate(assembled, [], own={name: family or cv.linear_family(penalty=1.0)})
+    # One row per region, target, family, fold and side.
+    scores = spark.createDataFrame([*eligible.scores.collect(), *own.scores.collect()], _SCORE_SCHEMA)
+    competing = {target: [*fams, name] for target, fams in cv.DEFAULT_ELIGIBLE.items()}
+    save_winning_models(spark, _store_path(spark, root, "own_family"), run_date,
+                        cv.CvResult(scores, eligible.models | own.models), _names(spark, root), competing)
+    return cv.contest(scores, name)
+
+
+def boosted_tree_splits(spark: SparkSession, root: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """Every split of one model per region and target, grown leaf by leaf on all training rows."""
+    rows = _assembled(spark, root, [C.BETA.name, C.ALPHA.name])
+    models = boost(rows.select(C.REGION, "target", "features", "label", F.array(F.lit(True)).alias("train")),
+                   [C.REGION, "target"], {"lgbm": BOOSTED["lgbm"]}, settings.rounds, settings.depth)
+    # At most 63 splits per tree, whatever the number of rows.
+    found = [(region, target, *split[:4], C.FEATURE_SETS[target].vector_features[split[4]], *split[5:])
+             for (region, target, *_), model in models.items() for split in model.splits()]
+    return spark.createDataFrame(found, f"{C.REGION} int, target string, tree int, split_no int, parent int, side string, "
+                                        "feature string, threshold double, n_left long, n_right long, gain double")
+
+
 def sink_fold_models(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Cross-validate the in_run regions and save each winner's fold models; return the manifest.
 

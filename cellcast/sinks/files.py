@@ -40,6 +40,11 @@ def join_path(root: str, rel: str) -> str:
     return f"{root.rstrip('/')}/{rel}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _write_single_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as one CSV file, not a folder, replacing an earlier file."""
     spark = df.sparkSession

@@ -5,11 +5,14 @@ call the same code with few rounds to check row sets, laws and round trips.
 """
 
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from cellcast import columns as C
+from cellcast.operators.metrics import sum_fold_scores
 from cellcast.operators.models import TreeSettings, load_fold_model
 from cellcast.plans import cross_validate as cv
+from cellcast.plans import queries
 from cellcast.plans.run import per_region_run, save_winning_models
 from cellcast.plans.training_table import training_table
 from cellcast.session import cut_lineage, output_root
@@ -71,3 +74,41 @@ def test_rerun_skips_finished_regions(spark, smallest, tmp_path):
     assert len(first) == len(again) > 0
     keys = [(r["thing_nm"], r["target"], r["model"], r["data_set"], r["foldNumber"]) for r in again]
     assert len(keys) == len(set(keys))
+
+
+def test_an_own_estimator_can_win_and_be_saved(spark, smallest, one_region, tmp_path):
+    code, assembled = one_region
+    stump = DecisionTreeRegressor(featuresCol="vec", labelCol="label", maxDepth=2)
+    own = {"stump": cv.estimator_family(stump), "plain": cv.linear_family()}
+    result = cv.cross_validate(assembled.where(F.col("target") == C.BETA.name), ["lm"], own=own)
+    sums = {r["model"]: r["score_sum"] for r in sum_fold_scores(result.scores).collect()}
+    assert sums["plain"] == pytest.approx(sums["lm"], rel=1e-9)
+    names = read_table(spark, smallest, "regions").select(C.REGION, C.REGION_NAME)
+    manifest = save_winning_models(spark, str(tmp_path), "20260101", result, names, {C.BETA.name: ["stump"]}).collect()
+    assert [(m["model"], m["fold"]) for m in manifest] == [("stump", fold) for fold in range(C.N_FOLDS)]
+    again = load_fold_model(spark, join_path(str(tmp_path), manifest[0]["path"]), "stump")
+    rows = assembled.where(F.col("target") == C.BETA.name)
+    predictions = [sorted(r["prediction"] for r in model.transform(rows).collect())
+                   for model in (again, result.models[(code, C.BETA.name, 0, "stump")])]
+    assert predictions[0] == predictions[1]
+
+
+def test_a_tie_goes_to_the_eligible_family(spark):
+    scores = spark.createDataFrame(
+        [(region, "beta", model, 0, C.TEST_SIDE, score) for region, model, score in (
+            (1, "lgbm", 0.5), (1, "mine", 0.5), (2, "lgbm", 0.5), (2, "mine", 0.6), (2, "xgb", 0.9))],
+        "thing_cd int, target string, model string, foldNumber int, data_set string, r2_score double")
+    got = {r[C.REGION]: (r["own_sum"], r["eligible_sum"], r["winner"]) for r in cv.contest(scores, "mine").collect()}
+    assert got == {1: (0.5, 0.5, "lgbm"), 2: (0.6, 0.5, "mine")}
+
+
+def test_splits_account_for_all_rows(spark, smallest):
+    splits = queries.boosted_tree_splits(spark, smallest, SMALL).toPandas()
+    for _, tree in splits.groupby([C.REGION, "target", "tree"]):
+        by_number = tree.set_index("split_no")
+        assert sorted(by_number.index) == list(range(1, len(tree) + 1))
+        assert (tree[["n_left", "n_right"]] >= 20).all().all() and (tree["gain"] > 0).all()
+        for number, split in by_number[by_number["parent"].notna()].iterrows():
+            above = by_number.loc[int(split["parent"])]
+            assert split["parent"] < number
+            assert split["n_left"] + split["n_right"] == above["n_" + split["side"]]

@@ -31,7 +31,7 @@ def test_linear_cv_matches_numpy(spark, smallest):
     rows = sided.toPandas()
     checked = 0
     for (region, target, fold), grp in rows.groupby([C.REGION, "target", "foldNumber"]):
-        if cond.get((region, target, fold), np.inf) > 1e6:
+        if cond.get((region, target, fold), np.inf) > 1e8:
             continue
         train = grp[grp.data_set == C.TRAIN_SIDE]
         x = np.vstack(train.features.to_numpy())
@@ -45,6 +45,32 @@ def test_linear_cv_matches_numpy(spark, smallest):
     assert checked > 0
 
 
+@pytest.mark.parametrize("condition", [1e2, 1e5, 1e8])
+def test_nearly_collinear_features_keep_their_precision(spark, condition):
+    rng = np.random.default_rng(8)
+    u, v = rng.normal(size=(2, 600))
+    x = np.column_stack([5 + u, 5 + u + v / condition, rng.normal(size=600)])
+    y = 3 + x @ np.array([1.0, 2.0, -1.0])
+    df = spark.createDataFrame([(1, *map(float, row), float(z)) for row, z in zip(x, y)], "g int, a double, b double, c double, y double")
+    fit = fit_groups(df.repartition(9), ["g"], [F.col(c) for c in "abc"], F.col("y")).first()
+    centred = x - x.mean(axis=0)
+    want = np.linalg.lstsq(centred, y - y.mean(), rcond=None)[0]
+    assert fit.condition > condition / 10
+    assert fit.coefficients == pytest.approx(want.tolist(), rel=1e-6)
+
+
+def test_ridge_matches_its_closed_form(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(50, 2))
+    y = 1 + x @ np.array([2.0, -1.0]) + rng.normal(size=50)
+    df = spark.createDataFrame([(1, *map(float, row), float(z)) for row, z in zip(x, y)], "g int, a double, b double, y double")
+    fit = fit_groups(df.repartition(4), ["g"], [F.col("a"), F.col("b")], F.col("y"), penalty=3.0).first()
+    c = x - x.mean(axis=0)
+    want = np.linalg.solve(c.T @ c + 3 * np.eye(2), c.T @ (y - y.mean()))
+    assert fit.coefficients == pytest.approx(want.tolist())
+    assert fit.intercept == pytest.approx(y.mean() - x.mean(axis=0) @ want)
+
+
 def test_a_constant_feature_gets_no_weight(spark):
     rows = [(1, float(i), 0.1, 3.0 * i + 2) for i in range(1000)]
     df = spark.createDataFrame(rows, "g int, a double, b double, y double").repartition(7)
