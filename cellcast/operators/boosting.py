@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import json
 import pickle
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from heapq import heappop, heappush
 from itertools import count
@@ -109,7 +109,7 @@ def best_splits(counts: np.ndarray, sums: np.ndarray, how: Boosting) -> np.ndarr
                             n_left[leaves, feature, cut], s_left[leaves, feature, cut]])
 
 
-class _Node:
+class Node:
     """A node of a tree that grows: its rows, the sum of their remainders, and its best split once known."""
 
     def __init__(self, rows: float, total: float, depth: int, how: Boosting) -> None:
@@ -117,21 +117,21 @@ class _Node:
         self.split: np.ndarray | None = None
         self.gain = 0.0
         self.judged = rows < 2 * how.min_rows
-        self.children: tuple[_Node, ...] = ()
+        self.children: tuple[Node, ...] = ()
 
     def judge(self, split: np.ndarray, how: Boosting) -> None:
         self.judged, self.gain, self.split = True, float(split[0]), split
         if self.gain:
             n, total = split[3:]
-            self.children = tuple(_Node(*part, self.depth + 1, how)
+            self.children = tuple(Node(*part, self.depth + 1, how)
                                   for part in ((n, total), (self.rows - n, self.total - total)))
 
 
-def _grow(root: _Node, depth: int, how: Boosting) -> tuple[list[_Node], list[_Node]]:
+def grow(root: Node, depth: int, how: Boosting) -> tuple[list[Node], list[Node]]:
     """The nodes to split, in order, as far as splits are known, and the leaves to judge before that is final."""
     order, unknown, useful = [], [], []
 
-    def consider(node: _Node) -> None:
+    def consider(node: Node) -> None:
         if how.leaf_by_leaf or node.depth < depth:
             if not node.judged:
                 unknown.append(node)
@@ -147,7 +147,7 @@ def _grow(root: _Node, depth: int, how: Boosting) -> tuple[list[_Node], list[_No
     return order, unknown
 
 
-def _as_tree(root: _Node, order: list[_Node], how: Boosting) -> tuple[Tree, dict[int, int]]:
+def as_tree(root: Node, order: list[Node], how: Boosting) -> tuple[Tree, dict[int, int]]:
     """The tree of the splits in ``order``, and the number of every node by identity."""
     nodes = [root, *[child for node in order for child in node.children]]
     number = {id(node): i for i, node in enumerate(nodes)}
@@ -220,9 +220,13 @@ def score_groups(rows: DataFrame, keys: Sequence[str], models: dict[tuple, Boost
         .withColumn("prediction", score(F.struct(*keys), F.col("features")))
 
 
-def _blocks(rows: DataFrame, keys: Sequence[str], lanes: int):
-    """(groups, edges per group, RDD of blocks) of ``rows``."""
+def blocks_of(rows: DataFrame, keys: Sequence[str], start: Callable[[pd.DataFrame], np.ndarray]):
+    """(groups, edges per group, RDD of blocks) of ``rows``.
+
+    A block holds its group, binned features, labels, train sides and what ``start`` makes of its rows.
+    """
     spark = rows.sparkSession
+    extra = [c for c in rows.columns if c not in (*keys, "features", "label", "train")]
     width = rows.select(F.max(F.size("features"))).first()[0] or 0
     quantiles = [i / BINS for i in range(1, BINS)]
     # One row per group, with a fixed number of quantiles per feature.
@@ -241,7 +245,7 @@ def _blocks(rows: DataFrame, keys: Sequence[str], lanes: int):
     def pack(pdf: pd.DataFrame) -> pd.DataFrame:
         group = int(pdf["_group"].iloc[0])
         block = (group, to_bins(np.stack(pdf["features"]), edges[group]), pdf["label"].to_numpy(float),
-                 np.stack(pdf["train"]).astype(bool), np.zeros((len(pdf), lanes)))
+                 np.stack(pdf["train"]).astype(bool), start(pdf))
         return pd.DataFrame({"_block": pdf["_block"].iloc[:1], "body": [pickle.dumps(block)]})
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.select(*keys).schema)
@@ -249,7 +253,7 @@ def _blocks(rows: DataFrame, keys: Sequence[str], lanes: int):
     tasks = min(first, max(spark.sparkContext.defaultParallelism, first // BLOCKS_PER_TASK))
     packed = rows.join(places, list(keys)) \
         .withColumn("_block", F.col("_first") + F.floor(F.rand(7) * F.col("_n"))) \
-        .select("_group", "_block", "features", "label", "train") \
+        .select("_group", "_block", "features", "label", "train", *extra) \
         .groupBy("_block").applyInPandas(pack, "_block long, body binary")
     blocks = packed.rdd.map(lambda r: (r[0], bytes(r[1]))).partitionBy(tasks, lambda number: number)
     return groups, edges, blocks.map(lambda kv: pickle.loads(kv[1]))
@@ -266,7 +270,7 @@ def boost(rows: DataFrame, keys: Sequence[str], families: dict[str, Boosting], r
     checkpoint_dir(rows.sparkSession)
     n_folds = rows.select(F.max(F.size("train"))).first()[0] or 0
     lanes = [(fold, name) for name in families for fold in range(n_folds)]
-    groups, edges, blocks = _blocks(rows, keys, len(lanes))
+    groups, edges, blocks = blocks_of(rows, keys, lambda pdf: np.zeros((len(pdf), len(lanes))))
     if blocks is None:
         return {}
 
@@ -314,8 +318,8 @@ def boost(rows: DataFrame, keys: Sequence[str], families: dict[str, Boosting], r
             grown, asked, leaves = {}, {}, {}
             for m, root in roots.items():
                 how = families[lanes[m % len(lanes)][1]]
-                order, unknown = _grow(root, depth, how)
-                grown[m], number = _as_tree(root, order, how)
+                order, unknown = grow(root, depth, how)
+                grown[m], number = as_tree(root, order, how)
                 if unknown:
                     place = np.full(len(number), -1)
                     place[[number[id(node)] for node in unknown]] = np.arange(len(unknown))
@@ -335,7 +339,7 @@ def boost(rows: DataFrame, keys: Sequence[str], families: dict[str, Boosting], r
     older = None
     left_over = dict.fromkeys(base, 0.0)
     for done in range(1, rounds + 1):
-        newest = next_trees(blocks, {m: _Node(sizes[m][0], left_over[m], 0, families[lanes[m % len(lanes)][1]])
+        newest = next_trees(blocks, {m: Node(sizes[m][0], left_over[m], 0, families[lanes[m % len(lanes)][1]])
                                      for m in base})
         if older is not None:
             older.unpersist()

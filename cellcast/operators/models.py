@@ -1,7 +1,7 @@
 """Regressor families and fold models.
 
-* ``lm``   least squares with intercept, fitted in closed form from Spark
-           aggregates (see :mod:`cellcast.operators.linear`);
+* ``lm``   least squares with intercept, from a distributed QR decomposition
+           (see :mod:`cellcast.operators.linear`);
 * ``rf``   random forest: 100 trees of depth 6 on bootstrap samples, every
            feature considered at every split;
 * ``xgb``  gradient-boosted trees grown level by level: 100 rounds, depth 6,
@@ -9,8 +9,8 @@
 * ``lgbm`` gradient-boosted trees grown leaf by leaf, with at most 64 leaves and
            at least 20 rows per leaf: 100 rounds, learning rate 0.1.
 
-The forest is an MLlib estimator. The boosted families are grown for all
-regions and folds at once (see :mod:`cellcast.operators.boosting`).
+The trees of all regions and folds are grown at once (see
+:mod:`cellcast.operators.boosting` and :mod:`cellcast.operators.forest`).
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,13 +39,6 @@ class TreeSettings:
     depth: int = 6
 
 
-def forest_estimator(settings: TreeSettings = TreeSettings()) -> RandomForestRegressor:
-    """A random forest reading ``vec`` and ``label``."""
-    return RandomForestRegressor(featuresCol="vec", labelCol="label", predictionCol="prediction",
-                                 maxDepth=settings.depth, numTrees=settings.rounds,
-                                 featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True)
-
-
 def with_vector(df: DataFrame) -> DataFrame:
     return df.withColumn("vec", array_to_vector(F.col("features")))
 
@@ -77,23 +69,6 @@ class LinearFoldModel:
         return LinearFoldModel(body["intercept"], body["coefficients"])
 
 
-class ForestFoldModel:
-    """An MLlib random forest that scores a ``features`` array column."""
-
-    def __init__(self, model: RandomForestRegressionModel):
-        self.model = model
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        return self.model.transform(with_vector(df)).drop("vec")
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        self.model.write().overwrite().save(path)
-
-    @staticmethod
-    def load(spark: SparkSession, path: str) -> "ForestFoldModel":
-        return ForestFoldModel(RandomForestRegressionModel.load(path))
-
-
 class EstimatorFoldModel:
     """A fitted model of any ``pyspark.ml`` estimator that reads ``vec`` and writes ``prediction``."""
 
@@ -113,7 +88,7 @@ class EstimatorFoldModel:
 
 def load_fold_model(spark: SparkSession, path: str, family: str):
     """A saved fold model; a family that is not built in is told by its files."""
-    kinds = {"lm": LinearFoldModel, "rf": ForestFoldModel} | dict.fromkeys(BOOSTED, BoostedFoldModel)
+    kinds = {"lm": LinearFoldModel} | dict.fromkeys(["rf", *BOOSTED], BoostedFoldModel)
     if family not in kinds:
         kinds[family] = EstimatorFoldModel if path_exists(spark, join_path(path, "metadata")) else LinearFoldModel
     return kinds[family].load(spark, path)

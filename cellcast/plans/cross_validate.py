@@ -6,11 +6,10 @@ every region, target, fold and family a model is fitted on the train side
 and scored with R² on both sides; the family with the highest sum of
 test-side R² among the eligible ones keeps its five fold models.
 
-The linear family is fitted for all regions and folds at once from
-aggregates, and so are the boosted families, level by level. Random forests
-are MLlib fits, one per region, target and fold, submitted concurrently from
-a small thread pool; each reads the checkpointed training rows, so no fit
-replays the feature plan.
+Every built-in family is fitted for all regions, targets and folds at once, in
+shared passes over the rows. Estimators of the caller's are fitted one by one,
+several at a time; each reads the checkpointed training rows, so no fit replays
+the feature plan.
 """
 
 from __future__ import annotations
@@ -29,20 +28,19 @@ from cellcast.operators import linear
 from cellcast.functions.hashing import HASH_RANGE, row_hash
 from cellcast.operators.metrics import r2_scores, select_best, sum_fold_scores
 from cellcast.operators.boosting import boost, score_groups
+from cellcast.operators.forest import plant
 from cellcast.operators.models import (
     BOOSTED,
     EstimatorFoldModel,
-    ForestFoldModel,
     LinearFoldModel,
     TreeSettings,
-    forest_estimator,
     with_vector,
 )
 
 # The families the original job let compete for each target.
 DEFAULT_ELIGIBLE = {C.BETA.name: ["lgbm"], C.ALPHA.name: ["xgb"]}
 GROUP = [C.REGION, "target", "foldNumber"]
-# Train rows per input partition of one forest fit. Small folds fit from one
+# Train rows per input partition of one estimator's fit. Small folds fit from one
 # partition (MLlib's per-iteration jobs then cost one task each); large folds
 # keep enough partitions to spread the work.
 ROWS_PER_FIT_PARTITION = 500_000
@@ -196,16 +194,20 @@ def _fold_rows(sided: DataFrame, region: int, target: str, fold: int) -> DataFra
                        & (F.col("foldNumber") == fold))
 
 
-def fit_forests(sided: DataFrame, settings: TreeSettings, max_parallel_fits: int) -> dict:
-    fits = _fit_groups(sided.where(F.col("data_set") == C.TRAIN_SIDE),
-                       lambda rows: ForestFoldModel(forest_estimator(settings).fit(rows)), max_parallel_fits)
-    return {(*key, "rf"): model for key, model in fits.items()}
+def _with_train_sides(assembled: DataFrame) -> DataFrame:
+    """(region, target, features, label, train), with one boolean per fold in ``train``."""
+    train = F.array(*[~_is_test(F.lit(fold)) for fold in range(C.N_FOLDS)])
+    return assembled.select(C.REGION, "target", "features", "label", train.alias("train"))
+
+
+def fit_forests(assembled: DataFrame, settings: TreeSettings) -> dict:
+    forests = plant(_with_train_sides(assembled), [C.REGION, "target"], settings.rounds, settings.depth)
+    return {(*key, "rf"): model for key, model in forests.items()}
 
 
 def fit_boosted(assembled: DataFrame, families: Sequence[str], settings: TreeSettings) -> dict:
-    train = F.array(*[~_is_test(F.lit(fold)) for fold in range(C.N_FOLDS)])
-    rows = assembled.select(C.REGION, "target", "features", "label", train.alias("train"))
-    return boost(rows, [C.REGION, "target"], {f: BOOSTED[f] for f in families}, settings.rounds, settings.depth)
+    return boost(_with_train_sides(assembled), [C.REGION, "target"], {f: BOOSTED[f] for f in families},
+                 settings.rounds, settings.depth)
 
 
 def predict(sided: DataFrame, models: dict, family: str) -> DataFrame:
@@ -221,7 +223,6 @@ def cross_validate(
     assembled: DataFrame,
     families: Sequence[str] = tuple(C.FAMILIES),
     settings: TreeSettings = TreeSettings(),
-    max_parallel_fits: int = 16,
     own: Mapping[str, OwnFamily] | None = None,
 ) -> CvResult:
     """Fit and score every family on every region, target and fold of ``assembled``.
@@ -241,7 +242,7 @@ def cross_validate(
             models[(r[C.REGION], r["target"], r["foldNumber"], "lm")] = LinearFoldModel(
                 r["intercept"], r["coefficients"])
     if "rf" in families:
-        models |= fit_forests(sided, settings, max_parallel_fits)
+        models |= fit_forests(assembled, settings)
     boosted = [f for f in families if f in BOOSTED]
     if boosted:
         models |= fit_boosted(assembled, boosted, settings)

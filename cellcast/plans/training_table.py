@@ -34,7 +34,8 @@ from cellcast.operators.joins import (
     join_null_safe,
     null_safe_condition,
 )
-from cellcast.operators.split import HISTORY, TRAIN, label_sides
+from cellcast.operators.split import HISTORY, TRAIN, label_sides, midpoint_date
+from cellcast.session import cut_lineage
 
 STAT_SCOPES = ("all", "history")
 
@@ -60,8 +61,9 @@ def build_parts(
     """The steps up to the lookup. ``keep_means`` may write the history means and return them as read back."""
     if stats_scope not in STAT_SCOPES:
         raise ValueError(f"stats_scope must be one of {STAT_SCOPES}")
-    sides = label_sides(obs)
-    side_combos = combos(sides, extra_keys=["side"])
+    # Split dates and combos are read by many later steps, and written once for all of them.
+    sides = label_sides(obs, cut_lineage(midpoint_date(obs)))
+    side_combos = cut_lineage(combos(sides, extra_keys=["side"]))
     is_history = F.col("side") == HISTORY
     enriched = windowed_stats(side_combos, None if stats_scope == "all" else is_history)
     means = backoff.level_means(enriched.where(is_history))

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellcast.operators import linear
-from cellcast.operators.models import ForestFoldModel, LinearFoldModel, TreeSettings, forest_estimator, with_vector
+from cellcast.operators.forest import draws, plant
+from cellcast.operators.models import LinearFoldModel, load_fold_model
 
 
 def _data(spark, n=200, seed=3):
@@ -50,9 +51,9 @@ def test_linear_model_round_trip(spark, tmp_path):
 
 def test_trees_beat_linear_on_a_step(spark, tmp_path):
     # A made-up step function that no straight line fits.
-    rows = [(0, [float(i)], 10.0 if i >= 50 else 0.0) for i in range(100)]
-    df = spark.createDataFrame(rows, "g int, features array<double>, label double")
-    model = ForestFoldModel(forest_estimator(TreeSettings(rounds=10)).fit(with_vector(df)))
+    rows = [(0, [float(i)], 10.0 if i >= 50 else 0.0, [True]) for i in range(100)]
+    df = spark.createDataFrame(rows, "g int, features array<double>, label double, train array<boolean>")
+    model = plant(df, ["g"], trees=10, depth=6)[0, 0]
     pred = np.array([r["prediction"] for r in model.transform(df).orderBy(F.col("features")[0]).collect()])
     y = np.array([r[2] for r in rows])
     tree_sse = float(((y - pred) ** 2).sum())
@@ -61,6 +62,39 @@ def test_trees_beat_linear_on_a_step(spark, tmp_path):
     linear_sse = float(((y - design @ beta) ** 2).sum())
     assert tree_sse < linear_sse
     model.save(spark, str(tmp_path / "rf"))
-    again = ForestFoldModel.load(spark, str(tmp_path / "rf"))
+    again = load_fold_model(spark, str(tmp_path / "rf"), "rf")
     pred2 = np.array([r["prediction"] for r in again.transform(df).orderBy(F.col("features")[0]).collect()])
     assert np.array_equal(pred, pred2)
+
+
+def brute_tree(x, y, weight, depth):
+    """Fitted value of every row: the weighted mean of its leaf, every split tried one by one."""
+    mean = (weight * y).sum() / weight.sum()
+    best, mask = 1e-9, None
+    for i in range(x.shape[1]) if depth else ():
+        for cut in np.unique(x[weight > 0, i])[:-1]:
+            left = x[:, i] <= cut
+            gain = sum((weight[side] * y[side]).sum() ** 2 / weight[side].sum() for side in (left, ~left))
+            gain -= (weight * y).sum() ** 2 / weight.sum()
+            if gain > best:
+                best, mask = gain, left
+    out = np.full(len(y), mean)
+    if mask is not None:
+        out[mask] = brute_tree(x[mask], y[mask], weight[mask], depth - 1)
+        out[~mask] = brute_tree(x[~mask], y[~mask], weight[~mask], depth - 1)
+    return out
+
+
+def test_forest_equals_brute_force_for_any_partitions(spark):
+    rng = np.random.default_rng(10)
+    x = np.column_stack([rng.integers(0, 12, 150), rng.integers(0, 9, 150)]).astype(float)
+    y = x[:, 0] * (x[:, 1] > 4) + rng.normal(size=150)
+    df = spark.createDataFrame([(1, a.tolist(), float(b), [True, False]) for a, b in zip(x, y)],
+                               "g int, features array<double>, label double, train array<boolean>")
+    hashes = np.array([r[0] for r in df.select(F.xxhash64("g", "features", "label")).collect()])
+    trees = [brute_tree(x, y - y.mean(), draws(hashes, tree), 3) for tree in range(12)]
+    for partitions in (1, 7):
+        forests = plant(df.repartition(partitions), ["g"], trees=12, depth=3)
+        assert set(forests) == {(1, 0)}  # the second fold has no train rows
+        assert forests[1, 0].predict(x) == pytest.approx(y.mean() + np.mean(trees, axis=0))
+    assert draws(rng.integers(-2 ** 62, 2 ** 62, 100_000), 3).mean() == pytest.approx(1, abs=0.02)
