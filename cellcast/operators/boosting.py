@@ -9,7 +9,7 @@ cluster, and only the best split of each leaf returns to the session: their
 number depends on models and leaves, never on rows.
 
 Trees grow level by level to a depth, or leaf by leaf: then the leaf whose
-split removes most error is always the next to be split, at any depth. A pass
+split removes most error is always the next to be split. A pass
 judges all leaves whose best split might be needed, so even a tree that grows
 leaf by leaf needs few passes more than it has levels.
 
@@ -47,13 +47,15 @@ class Boosting:
     """Learning rate, L2 penalty of a leaf, least train rows per leaf, and how trees grow.
 
     With a depth of d, trees have at most 2**d leaves: all at depth d or less,
-    or, ``leaf_by_leaf``, at any depth.
+    or, ``leaf_by_leaf``, down to ``deepest``. Rare extreme labels make long
+    chains of small leaves, and every further level costs all models a pass.
     """
 
     rate: float
     l2: float
     min_rows: int
     leaf_by_leaf: bool = False
+    deepest: int = 20
 
     def value(self, n, total):
         """The mean remainder of a leaf, drawn towards 0 by the penalty."""
@@ -132,7 +134,7 @@ def grow(root: Node, depth: int, how: Boosting) -> tuple[list[Node], list[Node]]
     order, unknown, useful = [], [], []
 
     def consider(node: Node) -> None:
-        if how.leaf_by_leaf or node.depth < depth:
+        if node.depth < (how.deepest if how.leaf_by_leaf else depth):
             if not node.judged:
                 unknown.append(node)
             elif node.gain:
