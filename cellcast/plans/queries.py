@@ -221,15 +221,16 @@ def training_table_null_sentinel(spark: SparkSession, root: str) -> DataFrame:
 def training_table_clean(spark: SparkSession, root: str) -> DataFrame:
     """Training table from the latest-version store, with quarantined rows left out.
 
-    Writes the store, the quarantine table and the training table per region
-    under the output root.
+    Writes the store, its clean and quarantined rows and the training table per
+    region under the output root.
     """
     out = output_root(spark)
     # One batch of every load day: the merged store is the same for any batching.
     store = upsert_all(spark, _raw(spark, root), _store_path(spark, root, "clean_store/store"), 366)
     clean, quarantine = quality.validate_observations(store)
     quarantine.write.mode("overwrite").parquet(join_path(out, "clean_store/quarantine"))
-    table = tt.training_table(with_nan_as_null(clean))
+    clean.write.mode("overwrite").parquet(join_path(out, "clean_store/clean"))
+    table = tt.training_table(with_nan_as_null(spark.read.parquet(join_path(out, "clean_store/clean"))))
     path = join_path(out, "clean_store/training_table")
     table.write.mode("overwrite").partitionBy(C.REGION).parquet(path)
     return spark.read.parquet(path).select(*C.TRAINING_TABLE_COLUMNS)
