@@ -20,12 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
+# Elements without visible text, and comments, by what opens and what closes them.
+_HIDDEN = re.compile(r"<(?:(!--)|(script|style|noscript|template|head)\b)", re.I)
+_HIDDEN_END = {"!--": re.compile("-->")} | {
+    name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "head")}
 _BLOCK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-_LANGUAGE = re.compile(r"<html\b[^>]*?\blang=[\"']?([\w-]+)", re.I)
-_LINK = re.compile(r"<(a|link|img|script|iframe)\b[^>]*?\b(?:href|src)=(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_TITLE = re.compile(r"<title\b[^>]*>", re.I)
+_TITLE_END = re.compile(r"</title\s*>", re.I)
+# Both end at the tag's end at the latest, so that no part of a tag is read again for the next one.
+_LANGUAGE = re.compile(r"<html\b[^>]*?(?:\blang=[\"']?([\w-]+)|>)", re.I)
+_LINK = re.compile(r"<(a|link|img|script|iframe)\b[^>]*?(?:\b(?:href|src)=(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))|>)", re.I)
+_LONG_NUMBER = re.compile(r"&#([0-9]{100,});?")
 # The date of captures of unknown time; the format requires one.
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
@@ -39,22 +45,59 @@ def record_id(*parts: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(parts))}>"
 
 
+def _tagged(html: str) -> int:
+    """Where the last tag ends; every tag opened before is closed, so a search up to here never runs on in vain."""
+    return html.rfind(">") + 1
+
+
+def _resolved(text: str) -> str:
+    """The text with entities resolved; numbers beyond Unicode give U+FFFD, however long they are."""
+    try:
+        return unescape(text)
+    except ValueError:
+        return unescape(_LONG_NUMBER.sub(lambda m: f"&#{m[1].lstrip('0')[:8] or 0};", text))
+
+
+def _shown(html: str) -> str:
+    """The page with a blank for each comment and hidden element; one that is never closed hides nothing."""
+    parts, at, start, unclosed = [], 0, 0, set()
+    while opened := _HIDDEN.search(html, start):
+        kind, start = (opened[1] or opened[2]).lower(), opened.end()
+        if kind in unclosed:
+            continue
+        if closed := _HIDDEN_END[kind].search(html, start):
+            parts.append(html[at:opened.start()])
+            at = start = closed.end()
+        else:
+            unclosed.add(kind)
+    return " ".join([*parts, html[at:]])
+
+
 def plain_text(html: str) -> str:
     """The visible text: a line per block, blanks run together, entities resolved."""
-    text = _TAG.sub("", _BLOCK.sub("\n", _HIDDEN.sub(" ", html).replace("\n", " ")))
-    lines = (" ".join(unescape(line).split()) for line in text.split("\n"))
+    shown = _shown(html).replace("\n", " ")
+    end = _tagged(shown)
+    text = _TAG.sub("", _BLOCK.sub("\n", shown[:end])) + shown[end:]
+    lines = (" ".join(_resolved(line).split()) for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def _title(html: str, end: int) -> str | None:
+    opened = _TITLE.search(html, 0, end)
+    closed = opened and _TITLE_END.search(html, opened.end())
+    return " ".join(_resolved(html[opened.end():closed.start()]).split()) if closed else None
+
+
 def _metadata(html: str, headers: dict[str, str], http: str) -> str:
-    title, language = _TITLE.search(html), _LANGUAGE.search(html)
+    end = _tagged(html)
     lines = [h.partition(":") for h in http.splitlines()]
+    links = ((m[1], next((url for url in m.groups()[1:] if url is not None), None)) for m in _LINK.finditer(html, 0, end))
     return json.dumps({
         "source": headers,
         "http": {k.strip(): v.strip() for k, colon, v in lines if colon},
-        "title": " ".join(unescape(title[1]).split()) if title else None,
-        "language": language[1] if language else None,
-        "links": [{"tag": m[1].lower(), "url": unescape(m[2] or m[3] or m[4] or "")} for m in _LINK.finditer(html)],
+        "title": _title(html, end),
+        "language": next((m[1] for m in _LANGUAGE.finditer(html, 0, end) if m[1]), None),
+        "links": [{"tag": tag.lower(), "url": _resolved(url)} for tag, url in links if url is not None],
     }, ensure_ascii=False)
 
 
@@ -84,7 +127,9 @@ def derived_records(responses: DataFrame, *, id_column: str = "page_id", url_col
     ``refers_to`` is the response's own identifier from ``record_column``, or one
     made from its id and address; ``source_digest`` is the digest of its payload.
     ``http_column`` holds HTTP header lines. Null pages have empty text, null
-    addresses an empty address. Repeated rows give repeated records.
+    addresses an empty address. Repeated rows give repeated records; an empty
+    table gives none. Reading time grows with a page's length, also if its tags
+    and comments are never closed; such tags are text and name no links.
     """
     maybe = lambda name: (F.col(name) if name else F.lit(None)).cast("string")
     kind = responses.schema[id_column].dataType.simpleString()

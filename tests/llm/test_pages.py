@@ -2,11 +2,14 @@
 
 import gzip
 import json
+import time
 from pathlib import Path
 
+import pytest
+
 from cellcast.llm.components import connected_components
 from cellcast.llm.url_filter import judge_urls
-from cellcast.llm.warc import derived_records, digest, write_records
+from cellcast.llm.warc import derived_records, digest, plain_text, write_records
 
 SCHEMA = "page_id long, url string, html string, host int, block string"
 RULES = [("block", "bad.org", "/"), ("allow", "ok.bad.org", "/"), ("block", "net", "/x/")]
@@ -74,3 +77,21 @@ def test_derived_records(spark, tmp_path):
         assert data[size:size + 4] == b"\r\n\r\n"
         data = data[size + 4:]
     assert sorted(blocks) == sorted(r.block for r in got.values())
+
+
+@pytest.mark.parametrize("part", ["<script ", "<!-- ", "<a ", "<a href='", "<head>", "<title>", "<html ", "<div ", "&#9"])
+def test_malformed_pages_take_linear_time(spark, part):
+    pages = spark.createDataFrame([(1, "http://a.io/", part * (1_000_000 // len(part)), 0, "x")], SCHEMA)
+    start = time.monotonic()
+    assert derived_records(pages).count() == 2
+    assert time.monotonic() - start < 20
+
+
+def test_unclosed_and_odd_parts_of_pages(spark):
+    assert plain_text("a<!-- b <script>c</script> d") == "a<!-- b d"
+    assert plain_text("a<script>b<!-- </script>c --> d<p") == "a c --> d<p"
+    assert plain_text(f"&#{'9' * 5000}; &#{'0' * 5000}65;") == "\ufffd A"
+    pages = spark.createDataFrame([(1, "http://a.io/", "<a name=x><a href=/y><a href=/z", 0, "x")] * 2, SCHEMA)
+    meta = [json.loads(r.block) for r in derived_records(pages).where("record_type = 'metadata'").collect()]
+    assert [m["links"] for m in meta] == [[{"tag": "a", "url": "/y"}]] * 2
+    assert derived_records(pages.where("page_id < 0")).count() == 0
