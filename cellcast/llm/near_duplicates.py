@@ -1,12 +1,14 @@
 """Near duplicates by a multi-index Hamming join over b-bit MinHash signatures.
 
-A document's set of word shingles is summed up by 32 MinHash values of 16 bits.
-The signature is cut into 8 chunks of 4 values. Two signatures that differ in
-at most 15 values agree, by the pigeonhole principle, in at least 3 values of
+A document's set of word shingles is summed up by 36 MinHash values of 16 bits.
+The signature is cut into 9 chunks of 4 values. Two signatures that differ in
+at most 17 values agree, by the pigeonhole principle, in at least 3 values of
 some chunk; so every document is filed under each chunk with each one of its
-values left out (32 keys), and all pairs within that distance meet under some
-key. Two sets with a Jaccard similarity of 0.8 differ in 6.4 of 32 values on
-average, and miss each other in all chunks about once in a million pairs.
+values left out (36 keys), and all pairs within that distance meet under some
+key. Most pairs that are farther apart meet as well, and are kept up to 22
+values. Two sets with a Jaccard similarity of 0.8 differ in 7.2 of 36 values on
+average; about one such pair in five million is missed, and fewer of more
+similar ones.
 
 No list of all pairs is ever made. Documents with equal sets become one class
 first. Within a key, the classes are joined by a spanning forest of signature
@@ -27,8 +29,9 @@ from cellcast.llm.components import connected_components
 from cellcast.llm.tables import block_pairs, row_key, sorted_groups, stored, whole_groups
 from cellcast.llm.words import hash_words, mix, slices
 
-VALUES, CHUNK = 32, 4
-MOST_APART = 2 * VALUES // CHUNK - 1
+VALUES, CHUNK = 36, 4
+# Signatures that differ in more values are not linked: one pair in eighty million at a similarity of 0.8.
+MOST_APART = 22
 
 # Rows and shingles that one task compares with each other at most; larger groups go in pairs of blocks.
 BLOCK_ROWS = 8_192

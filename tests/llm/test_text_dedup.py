@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellcast.llm import near_duplicates
 from cellcast.llm.line_dedup import drop_common_lines
@@ -70,6 +71,14 @@ def test_near_duplicate_classes(spark, monkeypatch, block):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == near_classes(rows, 4, 80)
 
 
+def test_no_pair_at_the_similarity_limit_is_lost(spark):
+    """Pairs of texts that share 8 of 10 different words, which is a similarity of exactly 0.8."""
+    shared = F.concat_ws(" ", *[F.concat((F.col("doc_id") / 2).cast("long").cast("string"), F.lit(f"x{k}")) for k in range(8)])
+    pairs = spark.range(100_000).withColumnRenamed("id", "doc_id").withColumn("text", F.concat(shared, F.lit(" own"), "doc_id"))
+    got = near_duplicate_classes(pairs, shingle=1)
+    assert got.where("component_id = doc_id - doc_id % 2").count() == 100_000
+
+
 def test_rows_without_an_id_are_kept(spark):
     got = near_duplicate_classes(frame(spark, [(None, "a b c"), (1, "a b c"), (2, "a b c")])).collect()
     assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in got) == [(0, None, True), (1, 1, True), (2, 1, False)]
