@@ -1,14 +1,15 @@
 """Benchmark passages in documents, found by latent semantic retrieval.
 
 Benchmark texts are cut into passages and weighted by TF-IDF, with word
-frequencies counted over all documents. A singular value decomposition gives
+frequencies counted over all documents. An index of each passage's rarest words
+finds the windows of documents that may hold it, so that a passage costs next to
+nothing where its words don't occur. A singular value decomposition gives
 each group of passages a small latent space, with room for the directions of
-them all however many groups there are. Windows of every document are placed in
-it, and those that point in a passage's direction, or stand where all of its
-words do, are compared with it word by word: a match is a
-longest common subsequence that covers most of the passage, or a looser one
-that also holds the item's answer. Reordered, padded and partly reworded
-passages are found as well as exact ones.
+them all however many groups there are. Windows that point in a passage's
+direction there, or stand where all of its words do, are compared with it word
+by word: a match is a longest common subsequence that covers most of the
+passage, or a looser one that also holds the item's answer. Reordered, padded
+and partly reworded passages are found as well as exact ones.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ BLOCK_ITEMS = 20_000
 COMMON = 0.1
 # Different words that a passage and the text around it have in common at least, if the passage has as many.
 LEAST_SHARED = 5
+# The steps around a window in which a passage may stand that the window meets.
+BEFORE, AFTER = PASSAGE // STEP, (WINDOW + PASSAGE) // STEP - 1
+# Words found in passages, and pairs of windows and passages, that a task holds at once.
+MOST_HITS, MOST_PAIRS = 2_000_000, 8_192
 
 
 def _passages(texts: list[str], answers: list[str | None]) -> tuple[list[int], list[np.ndarray], list[np.ndarray]]:
@@ -74,38 +79,44 @@ def latent_space(passages: np.ndarray) -> np.ndarray:
     return vectors[:, kept] / np.sqrt(squares[kept])
 
 
-@dataclass
-class Group:
-    """Passages ``first`` and following: their words, each word's passages and weights in them, and their latent space."""
-
-    first: int
-    words: np.ndarray
-    word: np.ndarray
-    owner: np.ndarray
-    weight: np.ndarray
-    axes: np.ndarray
-    targets: np.ndarray
-    needed: np.ndarray
-    whole: np.ndarray
+def _space(matrix: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The latent space of a group of passages, given as (words, weights), and each one's direction in it."""
+    words, word = np.unique(np.concatenate([c for c, _ in matrix]), return_inverse=True)
+    table = np.zeros((len(matrix), len(words)))
+    table[np.repeat(np.arange(len(matrix)), [len(c) for c, _ in matrix]), word] = np.concatenate([w for _, w in matrix])
+    axes = latent_space(table)
+    return axes.astype(np.float32), _directions(table @ table.T @ axes)
 
-    def table(self) -> np.ndarray:
-        """Weights of all words (columns) in all passages (rows)."""
-        out = np.zeros((len(self.needed), len(self.words)), np.float32)
-        out[self.owner, self.word] = self.weight
-        return out
 
+def _directions(places: np.ndarray) -> np.ndarray:
+    return (places / np.maximum(np.linalg.norm(places, axis=1), 1e-9)[:, None]).astype(np.float32)
 
-def _group(first: int, matrix: list[tuple[np.ndarray, np.ndarray]], needed: list[int]) -> Group:
-    words, word = np.unique(np.concatenate([c for c, _ in matrix]), return_inverse=True)
-    whole = np.array([len(c) for c, _ in matrix])
-    owner, weight = np.repeat(np.arange(len(matrix)), whole), np.concatenate([w for _, w in matrix])
-    order = np.argsort(word, kind="stable")
-    group = Group(first, words, word[order], owner[order], weight[order], np.zeros(0), np.zeros(0), np.array(needed), whole)
-    table = group.table().astype(float)
-    group.axes = latent_space(table)
-    places = table @ table.T @ group.axes
-    group.targets = (places / np.maximum(np.linalg.norm(places, axis=1), 1e-9)[:, None]).astype(np.float32)
-    return group
+
+def _stretches(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(which stretch, place) of every place in the stretches [start, end)."""
+    size = np.maximum(end - start, 0)
+    which = np.repeat(np.arange(len(size)), size)
+    return which, np.arange(len(which)) - (np.cumsum(size) - size)[which] + start[which]
+
+
+class Postings:
+    """The passages that hold each word, with the word's weight there."""
+
+    def __init__(self, matrix: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        self.passages = len(matrix)
+        keys = np.concatenate([c * self.passages + i for i, (c, _) in enumerate(matrix)])
+        order = np.argsort(keys)
+        self.keys, self.weights = keys[order], np.concatenate([w for _, w in matrix])[order]
+
+    def find(self, words: np.ndarray, first: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(index in ``words``, passage, weight) of each word's passages from ``first`` up to ``end``."""
+        start = words * self.passages
+        which, at = _stretches(np.searchsorted(self.keys, start + first), np.searchsorted(self.keys, start + min(end, self.passages)))
+        return which, self.keys[at] - start[which], self.weights[at]
+
+    def hold(self, words: np.ndarray, passages: np.ndarray) -> np.ndarray:
+        keys = words * self.passages + passages
+        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] == keys
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -121,59 +132,85 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def _search(known: Vocabulary, idf: np.ndarray, groups: list[Group], items: list, passages: list[np.ndarray],
+@dataclass
+class Index:
+    """Passages by their words: the rarest ones find a passage, of which ``least`` must stand near each other.
+
+    ``needed`` of all its different words (``whole``) must stand there as well,
+    ``amount`` times together; ``spaces`` are the latent spaces of each GROUP of
+    passages.
+    """
+
+    rarest: Postings
+    least: np.ndarray
+    words: Postings
+    needed: np.ndarray
+    whole: np.ndarray
+    amount: np.ndarray
+    spaces: list[tuple[np.ndarray, np.ndarray]]
+
+    def candidates(self, word: np.ndarray, step: np.ndarray, steps: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(window, passage) pairs that share enough of the passage's rarest words, some passages at a time."""
+        found = np.searchsorted(self.rarest.keys, (word + 1) * self.rarest.passages) - np.searchsorted(self.rarest.keys, word * self.rarest.passages)
+        word, step = word[found > 0], step[found > 0]
+        width = max(1, self.rarest.passages * MOST_HITS // max(int(found.sum()), MOST_HITS))
+        for first in range(0, self.rarest.passages, width):
+            which, passage, _ = self.rarest.find(word, first, first + width)
+            order = np.lexsort((which, passage))
+            passage, at = passage[order], step[which[order]]
+            last = np.arange(len(at)) + self.least[passage] - 1
+            own = np.flatnonzero(last < len(at))
+            own = own[(passage[last[own]] == passage[own]) & (at[last[own]] - at[own] <= BEFORE + AFTER)]
+            # The windows whose surroundings hold all of these words.
+            which, window = _stretches(np.maximum(at[last[own]] - AFTER, 0), np.minimum(at[own] + BEFORE + 1, steps))
+            pairs = np.unique(passage[own][which] * steps + window)
+            for part in range(0, len(pairs), MOST_PAIRS):
+                yield pairs[part:part + MOST_PAIRS] % steps, pairs[part:part + MOST_PAIRS] // steps
+
+    def close(self, word: np.ndarray, step: np.ndarray, idf: np.ndarray, window: np.ndarray, passage: np.ndarray, cosine: float) -> np.ndarray:
+        """The pairs that hold enough different words of the passage, and as many words as it has or its direction; fullest first."""
+        which, at = _stretches(np.searchsorted(step, window - BEFORE), np.searchsorted(step, window + AFTER + 1))
+        own = self.words.hold(word[at], passage[which])
+        amount, words = np.bincount(which[own], minlength=len(window)), int(word.max(initial=0)) + 1
+        held = np.bincount(np.unique(which[own] * words + word[at[own]]) // words, minlength=len(window))
+        enough = (amount >= self.amount[passage]) & (held >= self.needed[passage])
+        close = enough & (amount >= self.whole[passage])
+        asked = np.flatnonzero(enough & ~close)
+        for g in np.unique(passage[asked] // GROUP):
+            own = asked[passage[asked] // GROUP == g]
+            axes, targets = self.spaces[g]
+            windows, back = np.unique(window[own], return_inverse=True)
+            which, at = _stretches(np.searchsorted(step, windows), np.searchsorted(step, windows + WINDOW // STEP))
+            each, other, weight = self.words.find(word[at], g * GROUP, (g + 1) * GROUP)
+            products = np.bincount(which[each] * len(targets) + other - g * GROUP, weight * idf[word[at[each]]], len(windows) * len(targets))
+            places = _directions(products.reshape(-1, len(targets)) @ axes)
+            close[own] = (places[back] * targets[passage[own] - g * GROUP]).sum(1) >= cosine
+        close = np.flatnonzero(close)
+        return close[np.argsort(-held[close], kind="stable")]
+
+
+def _search(known: Vocabulary, idf: np.ndarray, index: Index, items: list, passages: list[np.ndarray],
             answers: list[np.ndarray], cosine: float, covered: float, answered: float,
             ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    told_words = np.zeros(len(idf), bool)
-    for group in groups:
-        told_words[group.words] = True
-    before, after = PASSAGE // STEP, (WINDOW + PASSAGE) // STEP - 1
-    reach = before + after
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = hash_words(batch.column("text"), True, PUNCTUATION)
             at, code = known.find(words.hash)
-            told = told_words[code]
-            at, code = at[told], code[told]
             # Steps of words within a text, numbered over the batch; a window is WINDOW // STEP of them.
             steps = np.diff(words.first) // STEP + WINDOW // STEP
             base = np.concatenate([[0], np.cumsum(steps)])
             place = base[words.row[at]] + (at - words.first[words.row[at]]) // STEP
             found: dict[tuple[int, int], float] = {}
-            for group in groups:
-                some, column = len(group.needed), np.full(len(idf), -1)
-                column[group.words] = np.arange(len(group.words))
-                own = np.flatnonzero(column[code] >= 0)
-                word, step = column[code[own]], place[own]
-                # Words of each passage in each step; text around a window that lacks too many can't match the passage.
-                first_owner = np.searchsorted(group.word, np.arange(len(group.words) + 1))
-                times = np.diff(first_owner)[word]
-                which = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(first_owner[word], times)
-                shared = np.bincount((np.repeat(step, times) + reach + 1) * some + group.owner[which],
-                                     minlength=(base[-1] + 3 * reach + 1) * some)
-                upto = np.cumsum(shared.reshape(-1, some), axis=0, dtype=np.int32)
-                # The region of window w is the steps from w - before to w + after.
-                held = upto[reach + after + 1:reach + after + 1 + base[-1]] - upto[reach - before:reach - before + base[-1]]
-                near = np.argwhere(held >= group.needed)
-                if not len(near):
-                    continue
-                space = group.table().T @ group.axes.astype(np.float32) * idf[group.words].astype(np.float32)[:, None]
-                windows, back = np.unique(near[:, 0], return_inverse=True)
-                first, last = np.searchsorted(step, windows), np.searchsorted(step, windows + WINDOW // STEP)
-                vectors = np.array([space[word[i:j]].sum(0) for i, j in zip(first, last, strict=True)])
-                vectors /= np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
-                close = (vectors[back] * group.targets[near[:, 1]]).sum(1) >= cosine
-                close |= held[near[:, 0], near[:, 1]] >= group.whole[near[:, 1]]
-                for w, p in near[close].tolist():
-                    p += group.first
-                    r = int(np.searchsorted(base, w, side="right")) - 1
+            for window, passage in index.candidates(code, place, int(base[-1])):
+                close = index.close(code, place, idf, window, passage, cosine)
+                window, passage = window[close], passage[close]
+                row = np.searchsorted(base, window, side="right") - 1
+                for w, p, r in zip(window.tolist(), passage.tolist(), row.tolist(), strict=True):
                     if found.get((r, p)) == 1:
                         continue
                     start = words.first[r] + (w - base[r]) * STEP
-                    passage = passages[p]
                     text = words.hash[max(words.first[r], start - PASSAGE):min(words.first[r + 1], start + WINDOW + PASSAGE)]
-                    share = common_subsequence(passage, text) / len(passage)
+                    share = common_subsequence(passages[p], text) / len(passages[p])
                     holds = len(answers[p]) and np.isin(answers[p], text).all()
                     if share >= covered or (holds and share >= answered):
                         found[r, p] = max(found.get((r, p), 0), share)
@@ -215,7 +252,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, id_column: str =
             documents[r.word] = r.n
         idf = np.log((n_docs + 1) / (documents + 1)) + 0.1
         telling = documents <= max(COMMON * n_docs, 2)
-        matrix, needed = [], []
+        matrix, needed, amount, rarest = [], [], [], []
         for words, said in zip(passages, answers, strict=True):
             code, count = np.unique(known.find(words)[1], return_counts=True)
             spare = int((1 - (min(answered, covered) if len(said) else covered)) * len(words))
@@ -223,8 +260,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, id_column: str =
             use = np.argsort(-idf[code], kind="stable")[:max(int(telling[code].sum()), spare + LEAST_SHARED)]
             matrix.append((code[use], idf[code[use]] * count[use]))
             needed.append(max(1, len(use) - spare))
-        groups = [_group(at, matrix[at:at + GROUP], needed[at:at + GROUP]) for at in range(0, len(matrix), GROUP)]
-        hits = rows.mapInArrow(_search(known, idf, groups, [part[i].item for i in owner], passages, answers,
+            amount.append(int(count[use].sum()) - spare)
+            # A match lacks ``spare`` of these at most.
+            use = use[:spare + LEAST_SHARED]
+            rarest.append((code[use], idf[code[use]]))
+        least = np.minimum(needed, LEAST_SHARED)
+        index = Index(Postings(rarest), least, Postings(matrix), np.array(needed), np.array([len(c) for c, _ in matrix]), np.array(amount),
+                      [_space(matrix[at:at + GROUP]) for at in range(0, len(matrix), GROUP)])
+        hits = rows.mapInArrow(_search(known, idf, index, [part[i].item for i in owner], passages, answers,
                                        cosine, covered, answered), "id long, item long, covered double")
         found = hits if found is None else found.union(hits)
     if found is None:

@@ -40,6 +40,35 @@ def test_copies_of_a_large_benchmark_are_found(spark):
     assert {(i, i) for i in range(0, 4000, 10)} - got == set()
 
 
+def subsequence(a, b):
+    """Length of the longest common subsequence, cell by cell."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        last = row
+        row = [0]
+        for k, y in enumerate(b):
+            row.append(last[k] + 1 if x == y else max(row[k], last[k + 1]))
+    return row[-1]
+
+
+def test_short_texts_match_as_by_brute_force(spark):
+    """Copies with words replaced, among them items of very few different words; answers allow looser matches."""
+    draw = random.Random(12)
+    items = [[f"w{draw.randrange(300 if i % 8 else 3)}" for _ in range(draw.randrange(12, 40))] for i in range(60)]
+    answers = [draw.choice(q) if i % 2 else None for i, q in enumerate(items)]
+    docs = [[w if draw.random() > rate else f"w{draw.randrange(300)}" for w in q] for q in items for rate in (0, 0.15, 0.3, 0.45, 0.6)]
+    benchmark = spark.createDataFrame([(i, " ".join(q), answers[i]) for i, q in enumerate(items)], "item_id long, text string, answer string")
+    rows = spark.createDataFrame([(i, " ".join(d), "x", 1) for i, d in enumerate(docs)], DOCS)
+    got = {(r.doc_id, r.item_id): r.covered for r in benchmark_matches(rows, benchmark, answer_column="answer").collect()}
+    want = {}
+    for i, d in enumerate(docs):
+        for j, q in enumerate(items):
+            share = subsequence(q, d) / len(q)
+            if share >= 0.75 or (answers[j] in d and share >= 0.5):
+                want[i, j] = share
+    assert got == want
+
+
 def test_common_subsequence():
     a, b = np.array([1, 2, 3, 4, 5], np.uint64), np.array([9, 2, 1, 3, 5, 5], np.uint64)
     assert common_subsequence(a, b) == 3
