@@ -78,7 +78,7 @@ def plain_text(html: str) -> str:
     shown = _shown(html).replace("\n", " ")
     end = _tagged(shown)
     text = _TAG.sub("", _BLOCK.sub("\n", shown[:end])) + shown[end:]
-    lines = (" ".join(_resolved(line).split()) for line in text.split("\n"))
+    lines = (" ".join((_resolved(line) if "&" in line else line).split()) for line in text.split("\n") if line)
     return "\n".join(line for line in lines if line)
 
 
