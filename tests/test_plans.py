@@ -7,3 +7,8 @@ def test_training_table_reads_the_observations_four_times(spark, smallest):
     # Two scans end in the written split dates and combos before the plan below is made.
     plan = queries.training_table(spark, smallest)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") <= 2
+
+
+def test_sorting_reads_the_written_table(spark, smallest):
+    plan = queries.sort_training_table(spark, smallest)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan
