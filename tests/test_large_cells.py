@@ -3,6 +3,7 @@
 import pytest
 from oracle import compare
 
+from cellcast.operators import group_stats
 from cellcast.plans.training_table import training_table
 from cellcast.sources.observations import observations, read_observations
 
@@ -16,7 +17,7 @@ def test_training_table_of_large_cells(spark, smallest, how):
 
 def test_rows_are_shuffled_by_cell_only(spark, smallest):
     obs = observations(read_observations(spark, smallest))
-    for df, others in ((training_table(obs), 1),):
+    for df, others in ((training_table(obs), 1), (group_stats.group_stat_features(obs), 0)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         # The one other shuffle adds up the means of the districts.
         assert plan.count("ENSURE_REQUIREMENTS") <= others
