@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cellcast.operators.boosting import BoostedFoldModel, Boosting, boost, score_groups
+from cellcast.operators.boosting import BoostedFoldModel, Boosting, boost, descend, score_groups, to_bins
 
 SCHEMA = "g int, features array<double>, label double, train array<boolean>"
 
@@ -111,3 +111,36 @@ def test_saved_model_predicts_alike_and_missing_values_are_scored(spark, tmp_pat
 
 def test_no_rows_give_no_models(spark):
     assert boost(spark.createDataFrame([], SCHEMA), ["g"], {"f": Boosting(0.3, 1.0, 1)}, 3, 2) == {}
+
+
+@pytest.mark.parametrize("how", [Boosting(0.3, 1.0, 1), Boosting(0.1, 0.0, 20, leaf_by_leaf=True)])
+def test_groups_too_large_for_a_task_get_the_same_trees(spark, how):
+    x, y, df = lopsided(spark)
+    in_task, in_passes = (boost(df, ["g"], {"f": how}, 4, 4, rows_per_task=n)[1, 0, "f"] for n in (400, 399))
+    assert in_task.predict(x) == pytest.approx(in_passes.predict(x))
+    for one, other in zip(in_task.trees, in_passes.trees, strict=True):
+        assert one.rows.tolist() == other.rows.tolist()
+        assert one.gain == pytest.approx(other.gain)
+
+
+def test_more_rounds_need_no_more_jobs(spark):
+    *_, df = lopsided(spark)
+    jobs = []
+    for rounds in (1, 12):
+        spark.sparkContext.setJobGroup(f"boost-{rounds}", "")
+        boost(df, ["g"], {"f": Boosting(0.1, 0.0, 10, leaf_by_leaf=True)}, rounds, 3)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"boost-{rounds}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
+
+
+def test_wide_and_deep_trees_predict_alike(spark):
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(600, 3)), rng.normal(size=600)
+    df = spark.createDataFrame([(1, a.tolist(), float(b), [True]) for a, b in zip(x, y)], SCHEMA)
+    for depth, most in ((6, 64), (7, 128)):
+        model = boost(df, ["g"], {"f": Boosting(0.5, 0.0, 1, leaf_by_leaf=True)}, 3, depth)[1, 0, "f"]
+        bins = to_bins(x, model.edges)
+        want = model.base + sum(tree.value[descend(bins, *tree[:3])] for tree in model.trees)
+        assert max((tree.feature < 0).sum() for tree in model.trees) == most
+        assert model.predict(x) == pytest.approx(want)

@@ -98,3 +98,15 @@ def test_forest_equals_brute_force_for_any_partitions(spark):
         assert set(forests) == {(1, 0)}  # the second fold has no train rows
         assert forests[1, 0].predict(x) == pytest.approx(y.mean() + np.mean(trees, axis=0))
     assert draws(rng.integers(-2 ** 62, 2 ** 62, 100_000), 3).mean() == pytest.approx(1, abs=0.02)
+
+
+def test_forest_too_large_for_a_task_is_the_same(spark):
+    rng = np.random.default_rng(11)
+    x = rng.integers(0, 20, (200, 3)).astype(float)
+    y = x[:, 0] * (x[:, 1] > 4) + rng.normal(size=200)
+    df = spark.createDataFrame([(1, a.tolist(), float(b), [True, i % 3 > 0]) for i, (a, b) in enumerate(zip(x, y))],
+                               "g int, features array<double>, label double, train array<boolean>")
+    in_task, in_passes = (plant(df, ["g"], trees=12, depth=4, rows_per_task=n) for n in (200, 199))
+    assert set(in_task) == set(in_passes) == {(1, 0), (1, 1)}
+    for key, model in in_task.items():
+        assert model.predict(x) == pytest.approx(in_passes[key].predict(x))
