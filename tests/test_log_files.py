@@ -1,6 +1,8 @@
-"""The dated training logs as files."""
+"""The dated training logs and fold models as files."""
 
-from cellcast.sinks.files import LOG_COLUMNS, read_log_csv, write_log_csv
+from threading import Barrier
+
+from cellcast.sinks.files import LOG_COLUMNS, read_log_csv, save_fold_models, write_log_csv
 
 SCHEMA = "learning_date string, thing_nm string, target string, model string, data_set string, foldNumber int, r2_score double"
 
@@ -22,3 +24,14 @@ def test_log_is_one_sorted_file_and_is_replaced(spark, tmp_path):
     assert sorted(p.name for p in (tmp_path / "logs").iterdir() if not p.name.startswith(".")) == [
         "alpha_log_20260101.csv", "beta_log_20260101.csv"]
     assert read_log_csv(spark, str(tmp_path), "20260101").count() == 3
+
+
+def test_models_are_saved_several_at_a_time_and_listed_in_order(spark, tmp_path):
+    class Model:
+        together = Barrier(2, timeout=20)
+
+        def save(self, spark, path):
+            self.together.wait()
+
+    manifest = save_fold_models(spark, str(tmp_path), "20260101", [("A", "beta", "lm", fold, Model()) for fold in (1, 0)])
+    assert [(r["fold"], r["run_date"]) for r in manifest.collect()] == [(1, "20260101"), (0, "20260101")]
