@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cellcast.operators.boosting import BoostedFoldModel, Boosting, boost, descend, score_groups, to_bins
+from cellcast.operators.boosting import BoostedFoldModel, Boosting, add_alike, boost, descend, score_groups, to_bins
 
 SCHEMA = "g int, features array<double>, label double, train array<boolean>"
 
@@ -144,3 +144,15 @@ def test_wide_and_deep_trees_predict_alike(spark):
         want = model.base + sum(tree.value[descend(bins, *tree[:3])] for tree in model.trees)
         assert max((tree.feature < 0).sum() for tree in model.trees) == most
         assert model.predict(x) == pytest.approx(want)
+
+
+@pytest.mark.parametrize("width", [1, 4, 13])
+def test_rows_in_the_same_bins_are_added_up(width):
+    rng = np.random.default_rng(2)
+    kinds = np.unique(rng.integers(0, 64, (30, width)), axis=0).astype(np.uint8)
+    kind = np.concatenate([np.arange(len(kinds)), rng.integers(0, len(kinds), 5000)])
+    label = rng.integers(0, 100, len(kind)).astype(float)
+    bins, times, total = add_alike(kinds[kind], np.ones(len(kind)), label)
+    assert len(bins) == len(kinds)
+    want = {tuple(row): ((kind == i).sum(), label[kind == i].sum()) for i, row in enumerate(kinds)}
+    assert {tuple(row): sums for row, *sums in zip(bins, times, total)} == {k: list(v) for k, v in want.items()}
