@@ -1,5 +1,6 @@
 """R², model choice, and fold and split assignment."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from cellcast import columns as C
 from cellcast.functions.hashing import row_hash
 from cellcast.operators import folds
-from cellcast.operators.metrics import r2_scores, select_best
+from cellcast.operators.metrics import fold_r2_scores, r2_scores, select_best
 
 
 def _r2(spark, pairs):
@@ -103,3 +104,22 @@ def test_expand_counts_spreads_large_groups(spark):
     df = spark.createDataFrame([("a", 5), ("b", 12)], "k string, n long")
     out = Counter(r["k"] for r in expand_counts(df, "n", chunk=4).collect())
     assert out == {"a": 5, "b": 12}
+
+
+def test_fold_scores_equal_those_of_repeated_rows(spark):
+    rng = random.Random(4)
+    rows = [(g, [rng.random() < 0.3 for _ in range(3)], 0.1 if g == 2 else 1e6 + rng.random(), rng.random())
+            for g in (1, 2) for _ in range(60)]
+    df = spark.createDataFrame(rows, "g int, tests array<boolean>, y double, p double")
+    by_fold = [F.col("p") * k + F.lit(0.1) * (1 - k) for k in range(3)]
+    got = fold_r2_scores(df, ["g"], "tests", "y", {"one": F.col("p"), "own": by_fold}).collect()
+    sided = df.select("*", F.posexplode("tests").alias("k", "test"))
+    own = F.col("p") * F.col("k") + F.lit(0.1) * (1 - F.col("k"))
+    want = {(r["g"], r["k"], r["test"], r["model"]): r["r2_score"] for r in r2_scores(
+        sided, ["g", "k", "test"], "y", {"one": F.col("p"), "own": own}).collect()}
+    assert len(got) == len(want) == 24
+    for r in got:
+        key = r["g"], r["foldNumber"], r["data_set"] == C.TEST_SIDE, r["model"]
+        # The labels of the second group are constant: only equal predictions score.
+        right = want[key] if r["g"] == 1 else float(r["model"] == "own" and r["foldNumber"] == 0)
+        assert r["r2_score"] == pytest.approx(right, rel=1e-6)
