@@ -4,6 +4,8 @@ import pytest
 from oracle import compare
 
 from cellcast.operators import group_stats
+from cellcast.operators.metrics import region_names
+from cellcast.operators.split import midpoint_date
 from cellcast.plans.training_table import training_table
 from cellcast.sources.observations import observations, read_observations
 
@@ -22,3 +24,20 @@ def test_rows_are_shuffled_by_cell_only(spark, smallest):
         # The one other shuffle adds up the means of the districts.
         assert plan.count("ENSURE_REQUIREMENTS") <= others
         assert "SortMergeJoin" not in plan
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_measures_are_looked_up_row_by_row(spark, smallest):
+    plan = _plan(training_table(observations(read_observations(spark, smallest))))
+    # Of nine groupings, those by humidity and temperature need every row; the others start from summed-up rows.
+    row_by_row = plan.split("BroadcastExchange")[0].rpartition("ObjectHashAggregate")[2]
+    assert row_by_row.count("Window [") == 2
+
+
+def test_least_texts_need_no_sorted_rows(spark, smallest):
+    obs = observations(read_observations(spark, smallest))
+    for df in (midpoint_date(obs), region_names(obs)):
+        assert "SortAggregate" not in _plan(df)
