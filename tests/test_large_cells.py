@@ -6,6 +6,7 @@ from oracle import compare
 from cellcast.operators import group_stats
 from cellcast.operators.metrics import region_names
 from cellcast.operators.split import midpoint_date
+from cellcast.plans.cross_validate import assemble_features, stand_in_scores
 from cellcast.plans.training_table import training_table
 from cellcast.sources.observations import observations, read_observations
 
@@ -41,3 +42,9 @@ def test_least_texts_need_no_sorted_rows(spark, smallest):
     obs = observations(read_observations(spark, smallest))
     for df in (midpoint_date(obs), region_names(obs)):
         assert "SortAggregate" not in _plan(df)
+
+
+def test_rows_are_scored_once_for_all_folds(spark, smallest):
+    rows = assemble_features(training_table(observations(read_observations(spark, smallest))))
+    first_sums = _plan(stand_in_scores(rows)).rpartition("partial_count")[2]
+    assert "posexplode" not in first_sums
