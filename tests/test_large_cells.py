@@ -7,6 +7,7 @@ from cellcast.operators import group_stats
 from cellcast.operators.metrics import region_names
 from cellcast.operators.split import midpoint_date
 from cellcast.plans.cross_validate import assemble_features, stand_in_scores
+from cellcast.plans.queries import lookup_one_level, temporal_split
 from cellcast.plans.training_table import training_table
 from cellcast.sources.observations import observations, read_observations
 
@@ -48,3 +49,9 @@ def test_rows_are_scored_once_for_all_folds(spark, smallest):
     rows = assemble_features(training_table(observations(read_observations(spark, smallest))))
     first_sums = _plan(stand_in_scores(rows)).rpartition("partial_count")[2]
     assert "posexplode" not in first_sums
+
+
+def test_one_level_of_cells_that_fit_a_task(spark, smallest):
+    found = lookup_one_level(spark, smallest)
+    assert found.count() == temporal_split(spark, smallest).where("side = 'train'").count()
+    assert {r.hit for r in found.select("hit").distinct().collect()} == {True, False}
